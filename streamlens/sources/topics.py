@@ -34,8 +34,22 @@ def read_topic(
             options.setdefault("startingOffsets", "earliest")
         df = reader.options(**options).load()
         return df.select(*[c.name for c in ENVELOPE.fields])
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(ENVELOPE).options(**options).format(format).load(path)
+    if streaming:
+        return spark.readStream.schema(ENVELOPE).options(**options).format(format).load(as_glob(path))
+    return spark.read.schema(ENVELOPE).options(**options).format(format).load(path)
+
+
+def as_glob(path: str) -> str:
+    """The same path written as a glob pattern.
+
+    The file stream source accepts a folder or a glob but not a path naming a
+    single file; a one-character class on the last character matches exactly
+    the same file or folder either way.
+    """
+    if any(ch in path for ch in "*?[{") or not path.rstrip("/"):
+        return path
+    p = path.rstrip("/")
+    return f"{p[:-1]}[{p[-1]}]"
 
 
 def topic_text(df: DataFrame) -> DataFrame:
