@@ -33,7 +33,10 @@ def label_ticks(df: DataFrame, ms: Column, label: Column | str = "on time", keep
     """
     label = F.lit(label) if isinstance(label, str) else label
     second = second_of_minute(ms)
-    value = F.concat_ws(",", window_start_ms(ms, TEN_SECONDS_MS).cast("string"), second.cast("string"), label)
+    value = F.when(
+        ms.isNotNull(),
+        F.concat_ws(",", window_start_ms(ms, TEN_SECONDS_MS).cast("string"), second.cast("string"), label),
+    )
     return df.select(
         *keep,
         second.cast("string").alias("key"),

@@ -16,6 +16,15 @@ from streamlens.sources.topics import append_topic, read_topic, to_records
 
 AS_OF = date(2025, 2, 28)
 
+# DuckDB statement of roster ages as of 2025-02-28 in UTC.
+AGES_FROM_ROSTER_SQL = """
+SELECT person_id,
+       coalesce(firstName, 'null') || ' ' || coalesce(lastName, 'null') AS key,
+       CAST(CAST(trunc((20250228 - (year(birthDate AT TIME ZONE 'UTC') * 10000 + month(birthDate AT TIME ZONE 'UTC') * 100
+                        + day(birthDate AT TIME ZONE 'UTC'))) / 10000) AS BIGINT) AS VARCHAR) AS value
+FROM person_roster
+"""
+
 
 def persons_json_topic(spark: SparkSession, base: str) -> DataFrame:
     return read_topic(spark, table_path(base, "person_json_topic"))
