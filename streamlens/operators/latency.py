@@ -145,16 +145,21 @@ def latest_per_key(inputs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_keys_per_day(inputs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day: exact record count and HyperLogLog++ estimate of distinct keys.
-
-    ``rsd=0.005`` keeps the estimate well inside 2 % of the exact count.
+def distinct_keys_per_day(inputs: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per UTC day: exact record count and a HyperLogLog estimate of distinct keys.
+
+    The estimate comes from a DataSketches HLL sketch per day; with
+    ``lg_config_k=16`` the relative standard error is about 0.4 %, so the
+    estimate stays well inside 2 % of the exact count. Sketches are small,
+    fixed-size and mergeable, so each task builds partial sketches and only
+    those are shuffled.
     """
     daily = inputs.withColumn("day", local_date(F.col("timestamp"), "UTC"))
-    return daily.groupBy("day").agg(
+    agg = daily.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("key", rsd).alias("distinct_names"),
+        F.hll_sketch_agg("key", lg_config_k).alias("_sketch"),
     )
+    return agg.select("day", "records", F.hll_sketch_estimate("_sketch").alias("distinct_names"))
 
 
 def top_keys(inputs: DataFrame, n: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from streamlens.functions import age_years
 from streamlens.operators.persons import ages_records, roster_ages
 from streamlens.schemas import PERSON_ROSTER
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import read_table, table_path
+from streamlens.sources.tables import read_table, spread, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
 AS_OF = date(2025, 2, 28)
@@ -30,9 +30,14 @@ def persons_json_topic(spark: SparkSession, base: str) -> DataFrame:
     return read_topic(spark, table_path(base, "person_json_topic"))
 
 
+def persons_json_for_decoding(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON persons topic spread over all cores, ready for decoding."""
+    return spread(persons_json_topic(spark, base))
+
+
 def decoded_persons_json(spark: SparkSession, base: str) -> DataFrame:
     """Every JSON persons-topic record decoded, with ``valid`` and ``reason``."""
-    return decode_person_json(persons_json_topic(spark, base))
+    return decode_person_json(persons_json_for_decoding(spark, base))
 
 
 def decode_person_json_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from streamlens.plans.records import all_topics
 from streamlens.schemas import GROUP_OFFSETS
 from streamlens.sources import offsets as O
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import read_table, table_path
+from streamlens.sources.tables import read_table, spread, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
 # DuckDB statement of the records each group has not processed yet.
@@ -72,7 +72,7 @@ def ages_json_incremental(
     zone: str = "UTC",
 ) -> DataFrame:
     """Ages records of one scheduled run: only records after the group's commits."""
-    topic = read_topic(spark, table_path(base, "person_json_topic"))
+    topic = spread(read_topic(spark, table_path(base, "person_json_topic")))
     commits = group_offsets(spark, base).where(F.col("group_id") == group_id)
     unread = O.unread_records(topic, commits).drop("group_id")
     return ages_records(decode_person_json(unread), as_of, zone, "null")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.persons import ages_records, synthetic_persons as make_persons
 from streamlens.plans.ages import AS_OF, decoded_persons_json, person_roster
-from streamlens.schemas import SCHEMA_REGISTRY
-from streamlens.sources.avro_codec import decode_person_avro, encode_person_avro, null_field
+from streamlens.schemas import PERSON_FIELDS, SCHEMA_REGISTRY
+from streamlens.sources.avro_codec import decode_person_avro, null_field, with_person_avro
 from streamlens.sources.json_codec import person_json
-from streamlens.sources.tables import read_table, table_path
+from streamlens.sources.tables import read_table, spread, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
 
@@ -29,7 +29,7 @@ def registered_schema(registry: DataFrame, schema_id: int) -> str:
 
 
 def decoded_persons_avro(spark: SparkSession, base: str) -> DataFrame:
-    topic = read_topic(spark, table_path(base, "person_avro_topic"))
+    topic = spread(read_topic(spark, table_path(base, "person_avro_topic")))
     return decode_person_avro(topic, schema_registry(spark, base))
 
 
@@ -70,7 +70,8 @@ def json_to_avro_mirror(spark: SparkSession, base: str, schema_id: int = 1) -> D
     """Valid, complete JSON person records re-encoded as framed Avro records."""
     schema = registered_schema(schema_registry(spark, base), schema_id)
     d = decoded_persons_json(spark, base).where(F.col("valid") & null_field().isNull())
-    return d.select("partition", "offset", encode_person_avro(d, schema, schema_id).alias("value"), "timestamp")
+    d = d.select("partition", "offset", "timestamp", *PERSON_FIELDS)
+    return with_person_avro(d, schema, schema_id).select("partition", "offset", "value", "timestamp")
 
 
 def publish_persons_json(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +84,7 @@ def publish_persons_avro(spark: SparkSession, base: str, schema_id: int = 1) ->
     """Roster persons with no null field as framed Avro records: person_id, value."""
     schema = registered_schema(schema_registry(spark, base), schema_id)
     roster = person_roster(spark, base).where(null_field().isNull())
-    return roster.select("person_id", encode_person_avro(roster, schema, schema_id).alias("value"))
+    return with_person_avro(roster, schema, schema_id).select("person_id", "value")
 
 
 def avro_publish_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -112,8 +113,8 @@ def run_publish_persons(
         source.where(null_field().isNotNull()).withColumn("null_field", null_field()).write.mode("append").parquet(
             quarantine
         )
-    ok = source.where(null_field().isNull())
-    append_topic(to_records(ok, None, encode_person_avro(ok, schema, schema_id)), topic)
+    ok = with_person_avro(source.where(null_field().isNull()), schema, schema_id, "_payload")
+    append_topic(to_records(ok, None, "_payload"), topic)
 
 
 def synthetic_persons(spark: SparkSession, base: str, seed: int = 42, as_of: date = AS_OF) -> DataFrame:

@@ -74,9 +74,10 @@ def decode_person_json(df: DataFrame, value: str = "value", keep: list[str] | No
     text = utf8_text(value)
     parsed = F.from_json(text, _RAW_SCHEMA, _PARSE_OPTIONS)
     birth_text = F.col("_p.birthDate")
-    birth = parse_birth_date(birth_text)
-
-    staged = df.select(*keep, F.col(value).alias("_v"), text.alias("_t"), parsed.alias("_p"))
+    # Parse the birth date once; both the reason and the output use it.
+    staged = df.select(*keep, F.col(value).alias("_v"), text.alias("_t"), parsed.alias("_p")).withColumn(
+        "_birth", parse_birth_date(birth_text)
+    )
     reason = (
         F.when(F.col("_v").isNull(), F.lit("null_value"))
         .when(F.col("_p").isNull(), F.lit("malformed"))
@@ -87,20 +88,24 @@ def decode_person_json(df: DataFrame, value: str = "value", keep: list[str] | No
         )
         .when(F.exists(F.json_object_keys("_t"), lambda k: ~k.isin(*PERSON_FIELDS)), F.lit("unknown_field"))
         .when(birth_text.isNull(), F.lit("no_birth_date"))
-        .when(birth.isNull(), F.lit("bad_birth_date"))
+        .when(F.col("_birth").isNull(), F.lit("bad_birth_date"))
     )
     staged = staged.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     ok = F.col("valid")
-    return staged.select(
-        *keep,
+    decoded = F.struct(
         F.when(ok, F.col("_p.firstName")).alias("firstName"),
         F.when(ok, F.col("_p.lastName")).alias("lastName"),
-        F.when(ok, birth).alias("birthDate"),
+        F.when(ok, F.col("_birth")).alias("birthDate"),
         F.when(ok, F.col("_p.city")).alias("city"),
         F.when(ok, F.col("_p.ipAddress")).alias("ipAddress"),
-        "valid",
-        "reason",
+        ok.alias("valid"),
+        F.col("reason"),
     )
+    # The decoded record leaves through a one-row generator. Filters that
+    # callers put on its fields (such as ``valid``) then stay above it instead
+    # of being pushed into the parser, which would parse every payload twice
+    # and, below a repartition, on a single task.
+    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def _well_formed(text: str) -> Column:

@@ -63,3 +63,18 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A scan yields one task per file split; a small table stored as a single
+    row group gives one task, which would leave every other core idle while
+    payloads are decoded. When the scan has fewer partitions than the default
+    parallelism, the rows are dealt round-robin to that many partitions;
+    large inputs already have more splits than cores and pass unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

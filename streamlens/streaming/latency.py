@@ -1,15 +1,24 @@
 """The latency monitor as a restartable stream over the persons and ages topics.
 
 Both topics are read as streams and merged into one tagged stream keyed by
-full name. ``applyInPandasWithState`` keeps, per name, the latest input time
-seen so far. Within a micro-batch the inputs are applied first; each output
-is matched to the latest applied input with ``in_ms <= out_ms``, or reported
-as a miss. The state lives in Spark's checkpointed state store, so a restart
-continues with it and the file sink keeps every output exactly once.
-
-Memory: one name's rows of one micro-batch are handled together; bound the
-micro-batch size with the source's ``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger``.
+full name. State is the latest input time seen so far per name. Within a
+micro-batch the inputs are applied first; each output is matched to the
+latest applied input with ``in_ms <= out_ms``, or reported as a miss.
+
+Two forms are offered:
+
+* :func:`start_latency_stream` (default) handles each micro-batch with
+  DataFrame operations in ``foreachBatch``: the batch's outputs are matched
+  with the skew-safe as-of lookup against the batch's inputs plus the stored
+  state, and the new state is written as version ``batch_id`` of a state
+  table in the checkpoint folder. Batch ``n`` reads state version ``n - 1``,
+  so a re-run batch reads the same state and overwrites its own outputs: the
+  sink and the state stay exactly-once, and nothing leaves the JVM.
+* :func:`start_latency_stream_keyed_state` keeps the state in Spark's state
+  store with ``applyInPandasWithState``. It calls Python once per name and
+  micro-batch, which suits few names with frequent small batches. Memory:
+  one name's rows of one micro-batch are handled together; bound the batch
+  size with ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
 """
 
 from __future__ import annotations
@@ -27,7 +36,8 @@ from streamlens.functions import epoch_ms, full_name, utf8_text
 from streamlens.sources.json_codec import decode_person_json
 from streamlens.sources.tables import fresh_dir, table_path
 from streamlens.sources.topics import read_topic
-from streamlens.streaming.runner import run_to_end, start
+from streamlens.operators.latency import match_outputs
+from streamlens.streaming.runner import run_to_end, start, write_batch
 
 OUTPUT_SCHEMA = (
     "partition INT, offset BIGINT, key STRING, out_ms BIGINT, in_ms BIGINT, latency_ms BIGINT, matched BOOLEAN"
@@ -36,37 +46,42 @@ STATE_SCHEMA = "last_in_ms BIGINT"
 
 
 def _match_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    is_input = rows["side"] == 0
-    known = state.get[0] if state.exists else None
-    ins = rows.loc[is_input, "ms"].to_numpy(dtype="int64")
-    if known is not None:
-        ins = np.append(ins, np.int64(known))
-    ins = np.unique(ins)
-    outs = rows.loc[~is_input]
-    if len(outs):
-        out_ms = outs["ms"].to_numpy(dtype="int64")
-        if key[0] is None or len(ins) == 0:
-            in_ms = pd.array([None] * len(outs), dtype="Int64")
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    side = rows["side"].to_numpy()
+    ms = rows["ms"].to_numpy(dtype="int64")
+    is_output = side == 1
+    ins = ms[~is_output]
+    if state.exists:
+        ins = np.append(ins, np.int64(state.get[0]))
+    if is_output.any():
+        out_ms = ms[is_output]
+        if key[0] is None or ins.size == 0:
+            found = np.zeros(out_ms.size, dtype="int64")
+            hit = np.zeros(out_ms.size, dtype=bool)
         else:
+            ins = np.sort(ins)
             pos = np.searchsorted(ins, out_ms, side="right") - 1
-            found = np.where(pos >= 0, ins[np.clip(pos, 0, None)], 0)
-            in_ms = pd.array(np.where(pos >= 0, found, 0), dtype="Int64")
-            in_ms[pos < 0] = pd.NA
-        latency = pd.array(out_ms, dtype="Int64") - in_ms
+            hit = pos >= 0
+            found = ins[np.maximum(pos, 0)]
+        in_ms = _masked(found, hit)
         yield pd.DataFrame(
             {
-                "partition": outs["partition"].to_numpy(),
-                "offset": outs["offset"].to_numpy(),
-                "key": [key[0]] * len(outs),
+                "partition": rows["partition"].to_numpy()[is_output],
+                "offset": rows["offset"].to_numpy()[is_output],
+                "key": key[0],
                 "out_ms": out_ms,
                 "in_ms": in_ms,
-                "latency_ms": latency,
-                "matched": ~pd.isna(in_ms),
+                "latency_ms": _masked(out_ms - found, hit),
+                "matched": hit,
             }
         )
-    if key[0] is not None and len(ins):
-        state.update((int(ins[-1]),))
+    if key[0] is not None and ins.size:
+        state.update((int(ins.max()),))
+
+
+def _masked(values: np.ndarray, keep: np.ndarray) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(values.astype("int64"), ~keep)
 
 
 def tagged_stream(persons: DataFrame, ages: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def tagged_stream(persons: DataFrame, ages: DataFrame) -> DataFrame:
     return inputs.unionByName(outputs)
 
 
-def start_latency_stream(
+def start_latency_stream_keyed_state(
     spark: SparkSession,
     input_topic: str,
     output_topic: str,
@@ -97,7 +112,7 @@ def start_latency_stream(
     trigger: dict | None = None,
     source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Stream latency rows of the ages topic relative to the persons topic into ``sink``."""
+    """Latency stream with per-name state in Spark's state store (Python per name)."""
     persons = read_topic(spark, input_topic, streaming=True, options=source_options)
     ages = read_topic(spark, output_topic, streaming=True, options=source_options)
     matched = tagged_stream(persons, ages).groupBy("key").applyInPandasWithState(
@@ -111,6 +126,53 @@ def start_latency_stream(
     )
 
 
+def _state_path(state_root: str, batch_id: int) -> str:
+    return f"{state_root.rstrip('/')}/version={batch_id}"
+
+
+def start_latency_stream(
+    spark: SparkSession,
+    input_topic: str,
+    output_topic: str,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    source_options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Stream latency rows of the ages topic relative to the persons topic into ``sink``.
+
+    ``sink`` receives one folder per micro-batch; the per-name state is kept
+    under ``<checkpoint>/latency_state``.
+    """
+    persons = read_topic(spark, input_topic, streaming=True, options=source_options)
+    ages = read_topic(spark, output_topic, streaming=True, options=source_options)
+    tagged = tagged_stream(persons, ages)
+    state_root = f"{checkpoint.rstrip('/')}/latency_state"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.persist()
+        try:
+            inputs = rows.where(F.col("side") == 0).select("key", F.col("ms").alias("in_ms"))
+            if batch_id > 0:
+                previous = session.read.schema("key STRING, in_ms BIGINT").parquet(_state_path(state_root, batch_id - 1))
+                known = inputs.unionByName(previous)
+            else:
+                known = inputs
+            candidates = known.select("key", "in_ms", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"))
+            outputs = rows.where(F.col("side") == 1).select("partition", "offset", "key", F.col("ms").alias("out_ms"))
+            matched = match_outputs(outputs, candidates).select(
+                "partition", "offset", "key", "out_ms", "in_ms", "latency_ms", "matched"
+            )
+            write_batch(matched, sink, batch_id)
+            state = known.groupBy("key").agg(F.max("in_ms").alias("in_ms"))
+            state.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
+        finally:
+            rows.unpersist()
+
+    return start(lambda: tagged.writeStream.foreachBatch(process), checkpoint, "processor_latency", trigger)
+
+
 def processor_latency_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the latency stream over both whole topics and read its sink."""
     work = fresh_dir(spark, "latency-stream")
@@ -118,4 +180,5 @@ def processor_latency_stream(spark: SparkSession, base: str) -> DataFrame:
         spark, table_path(base, "person_json_topic"), table_path(base, "age_topic"), f"{work}/sink", f"{work}/checkpoint"
     )
     run_to_end(q)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/sink")
+    cols = ["partition", "offset", "key", "out_ms", "in_ms", "latency_ms", "matched"]
+    return spark.read.parquet(f"{work}/sink").select(*cols)

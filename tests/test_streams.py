@@ -83,7 +83,38 @@ def test_latency_stream_equals_batch(spark, sf0001, tmp_path):
         ckpt,
     )
     run_to_end(q)
-    got = spark.read.schema(SL.OUTPUT_SCHEMA).parquet(sink)
+    cols = ["partition", "offset", "key", "out_ms", "in_ms", "latency_ms", "matched"]
+    got = spark.read.parquet(sink).select(*cols)
     expected = L.processor_latency(spark, sf0001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_latency_state_carries_across_batches_and_restarts(spark, tmp_path):
+    # Made-up records: inputs for "a" and "b" arrive first, their outputs in later files.
+    def person(first, offset, ms):
+        value = ('{"firstName":"%s","lastName":"X","birthDate":"1990-01-01"}' % first).encode()
+        return (None, value, "persons", 0, offset, ms)
+
+    def age(name, offset, ms):
+        return (name.encode(), b"34", "ages", 0, offset, ms)
+
+    schema = "key binary, value binary, topic string, partition int, offset long, ms long"
+
+    def write(rows, path):
+        df = spark.createDataFrame(rows, schema)
+        df.select("key", "value", "topic", "partition", "offset", F.timestamp_millis("ms").alias("timestamp")).coalesce(1).write.parquet(path)
+
+    persons, ages = str(tmp_path / "persons"), str(tmp_path / "ages")
+    write([person("a", 0, 1000), person("b", 1, 2000)], f"{persons}/p0")
+    write([age("c X", 0, 500)], f"{ages}/a0")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for keyed in (False, True):
+        start = SL.start_latency_stream_keyed_state if keyed else SL.start_latency_stream
+        sink_k, ckpt_k = f"{sink}{keyed}", f"{ckpt}{keyed}"
+        run_to_end(start(spark, f"{persons}/p*", f"{ages}/a*", sink_k, ckpt_k))
+        if not keyed:
+            write([age("a X", 1, 1500), age("b X", 2, 2600), age("b X", 3, 1900)], f"{ages}/a1")
+        run_to_end(start(spark, f"{persons}/p*", f"{ages}/a*", sink_k, ckpt_k))
+        got = {r.offset: r.latency_ms for r in spark.read.parquet(sink_k).collect()}
+        assert got == {0: None, 1: 500, 2: 600, 3: None}
