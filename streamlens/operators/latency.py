@@ -168,8 +168,8 @@ def top_keys(inputs: DataFrame, n: int = 20) -> DataFrame:
     Counting is a combinable aggregate and the top ``n`` is taken with a
     distributed ordered limit; only ``n`` rows are ranked at the end.
     """
-    total = inputs.agg(F.count(F.lit(1))).scalar()
     counts = inputs.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    total = counts.agg(F.sum("records")).scalar()
     top = counts.orderBy(F.col("records").desc(), F.col("key").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("key").asc()))
     return top.select(

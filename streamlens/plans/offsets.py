@@ -70,11 +70,11 @@ def ages_json_incremental(
     group_id: str = "ages-processor",
     as_of: date = AS_OF,
     zone: str = "UTC",
+    topic_name: str = "persons",
 ) -> DataFrame:
     """Ages records of one scheduled run: only records after the group's commits."""
     topic = spread(read_topic(spark, table_path(base, "person_json_topic")))
-    commits = group_offsets(spark, base).where(F.col("group_id") == group_id)
-    unread = O.unread_records(topic, commits).drop("group_id")
+    unread = O.records_after_commits(topic, group_offsets(spark, base), group_id, topic_name)
     return ages_records(decode_person_json(unread), as_of, zone, "null")
 
 
@@ -94,8 +94,11 @@ def run_ages_json_incremental(
     Returns the number of records processed.
     """
     topic = read_topic(spark, input_topic)
-    commits = spark.read.schema(GROUP_OFFSETS).parquet(offsets_table).where(F.col("group_id") == group_id)
-    unread = O.unread_records(topic, commits).drop("group_id").checkpoint(eager=True)
+    commits = spark.read.schema(GROUP_OFFSETS).parquet(offsets_table)
+    topic_name = topic.select("topic").where(F.col("topic").isNotNull()).first()
+    if topic_name is None:
+        return 0
+    unread = O.records_after_commits(topic, commits, group_id, topic_name[0]).checkpoint(eager=True)
     out = ages_records(decode_person_json(unread), as_of, zone, "null")
     append_topic(to_records(out, "key", "value", "timestamp"), output_topic)
     O.next_commits(unread, group_id).write.mode("append").parquet(offsets_table)

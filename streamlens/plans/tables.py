@@ -71,24 +71,24 @@ def read_latest_view(spark: SparkSession, view_path: str) -> DataFrame:
     return visible_view(states)
 
 
-def person_table_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Valid persons of both topics in the landed-table layout, and their quarantine."""
-    decoded = [decoded_persons_json(spark, base), decoded_persons_avro(spark, base)]
-    valid = [
-        d.where(F.col("valid")).withColumn("day", local_date("timestamp")).select(*PERSON_TABLE_COLUMNS)
-        for d in decoded
-    ]
-    bad = [
-        d.where(~F.col("valid")).select("topic", "partition", "offset", "reason", "timestamp")
-        for d in decoded
-    ]
-    return reduce(DataFrame.unionByName, valid), reduce(DataFrame.unionByName, bad)
+def decoded_person_records(spark: SparkSession, base: str) -> DataFrame:
+    """Both person topics decoded into one frame with ``valid``, ``reason`` and ``day``."""
+    cols = ["topic", "partition", "offset", "firstName", "lastName", "birthDate", "city", "ipAddress", "timestamp", "valid", "reason"]
+    decoded = [decoded_persons_json(spark, base).select(*cols), decoded_persons_avro(spark, base).select(*cols)]
+    return reduce(DataFrame.unionByName, decoded).withColumn("day", local_date("timestamp"))
 
 
 def run_ingest_persons(spark: SparkSession, base: str, table: str, quarantine: str) -> int:
-    """Land both person topics into ``table`` partitioned by day, merging by position."""
-    rows, bad = person_table_rows(spark, base)
+    """Land both person topics into ``table`` partitioned by day, merging by position.
+
+    Payloads are decoded once: the decoded records are checkpointed and both
+    the persons table and the quarantine are written from that copy.
+    Returns the number of persons appended.
+    """
+    decoded = decoded_person_records(spark, base).checkpoint(eager=True)
+    bad = decoded.where(~F.col("valid")).select("topic", "partition", "offset", "reason", "timestamp")
     sinks.append_new_positions(spark, bad, quarantine, ["topic", "partition", "offset"])
+    rows = decoded.where(F.col("valid")).select(*PERSON_TABLE_COLUMNS)
     return sinks.append_new_positions(spark, rows, table, ["topic", "partition", "offset"], ["day"])
 
 

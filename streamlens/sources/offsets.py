@@ -76,6 +76,20 @@ def unread_records(
     return with_commit.where(unread).drop("next_offset", "_start")
 
 
+def records_after_commits(records: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Records of one topic that one group has not processed, for a scheduled run.
+
+    Per partition, records at or after the latest committed ``next_offset``;
+    every record of a partition the group never committed.
+    """
+    commits = latest_commits(
+        offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    ).select("partition", "next_offset")
+    joined = records.join(broadcast_checked(commits), "partition", "left")
+    keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    return joined.where(keep).drop("next_offset")
+
+
 def partition_ends(records: DataFrame) -> DataFrame:
     """End offset (last offset + 1) of each (topic, partition) holding records."""
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -44,12 +44,13 @@ def append_new_positions(
     if existing is not None:
         join_keys = list(dict.fromkeys([*partition_by, *keys]))
         new = rows.join(existing.select(*join_keys), join_keys, "left_anti")
-    new = new.checkpoint(eager=True)
-    writer = new.write.mode("append")
+    # Count the appended rows while writing them, not in a second pass.
+    observed = Observation("appended")
+    writer = new.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return new.count()
+    return int(observed.get["rows"])
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlens.operators.persons import ages_records
 from streamlens.sources.avro_codec import decode_person_avro
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import fresh_dir, table_path
+from streamlens.sources.tables import fresh_dir, spread, table_path
 from streamlens.sources.topics import read_topic
 from streamlens.schemas import SCHEMA_REGISTRY
 from streamlens.streaming.runner import run_to_end, start, write_batch
@@ -28,7 +28,7 @@ AS_OF = date(2025, 2, 28)
 
 def _ages_writer(decode, sink: str, quarantine: str | None, as_of: date, zone: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(spread(batch)).persist()
         try:
             write_batch(ages_records(decoded, as_of, zone, "null"), sink, batch_id)
             if quarantine is not None:

@@ -92,3 +92,11 @@ def start_final_window_counts_stream(
     )
 
 
+
+
+def window_counts_final_only_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the final-only window stream over the whole events topic and read what it emitted."""
+    work = fresh_dir(spark, "final-window-counts")
+    q = start_final_window_counts_stream(spark, table_path(base, "event_topic"), f"{work}/sink", f"{work}/checkpoint")
+    run_to_end(q)
+    return spark.read.schema("window_start_ms BIGINT, records BIGINT").parquet(f"{work}/sink")
