@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions import age_years, decimal_int, floor_div, local_date
 from streamlens.operators.asof import latest_at_or_before
+from streamlens.sources.tables import shared_dir
 
 HOUR_MS = 3_600_000
 
@@ -166,15 +167,17 @@ def top_keys(inputs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` keys with most records, ties by key bytes ascending, with their share.
 
     Counting is a combinable aggregate and the top ``n`` is taken with a
-    distributed ordered limit; only ``n`` rows are ranked at the end.
+    distributed ordered limit; only ``n`` rows are ranked at the end. The
+    per-key counts are checkpointed, so the inputs are read and decoded once
+    for both the ranking and the total.
     """
-    counts = inputs.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    total = counts.agg(F.sum("records")).scalar()
+    shared_dir(inputs.sparkSession)
+    counts = inputs.groupBy("key").agg(F.count(F.lit(1)).alias("records")).checkpoint(eager=True)
+    total = counts.agg(F.sum("records")).first()[0] or 0
     top = counts.orderBy(F.col("records").desc(), F.col("key").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("key").asc()))
-    return top.select(
-        rank.alias("rank"), "key", "records", (F.col("records") / total).cast("double").alias("share")
-    )
+    share = (F.col("records") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
+    return top.select(rank.alias("rank"), "key", "records", share.alias("share"))
 
 
 __all__ = [
