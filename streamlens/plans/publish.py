@@ -11,7 +11,8 @@ from streamlens.operators.persons import ages_records, synthetic_persons as make
 from streamlens.plans.ages import AS_OF, decoded_persons_json, person_roster
 from streamlens.schemas import PERSON_FIELDS, SCHEMA_REGISTRY
 from streamlens.sources.avro_codec import decode_person_avro, null_field, with_person_avro
-from streamlens.sources.json_codec import person_json
+from streamlens.operators.records import label_ticks
+from streamlens.sources.json_codec import decode_person_json, person_json
 from streamlens.sources.tables import read_table, spread, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
@@ -127,3 +128,66 @@ def publish_synthetic_persons(spark: SparkSession, base: str, seed: int = 42, as
     """The producer job: synthetic persons as unkeyed JSON records (id, key, value)."""
     persons = synthetic_persons(spark, base, seed, as_of)
     return persons.select("id", F.lit(None).cast("string").alias("key"), person_json().alias("value"))
+
+
+def run_ages_avro(
+    spark: SparkSession,
+    input_topic: str,
+    registry: DataFrame,
+    output_topic: str,
+    quarantine: str | None = None,
+    as_of: date = AS_OF,
+    zone: str = "UTC",
+    on_error: str = "null",
+) -> None:
+    """Batch Avro ages job: framed persons topic -> ages topic, invalid records quarantined."""
+    decoded = decode_person_avro(spread(read_topic(spark, input_topic)), registry)
+    if quarantine is not None:
+        decoded = decoded.checkpoint(eager=True)
+        decoded.where(~F.col("valid")).select(
+            "partition", "offset", "reason", "schema_id", F.octet_length("value").alias("length"), "timestamp"
+        ).write.mode("append").parquet(quarantine)
+    out = ages_records(decoded, as_of, zone, on_error)
+    append_topic(to_records(out, "key", "value", "timestamp"), output_topic)
+
+
+def run_avro_to_json_mirror(
+    spark: SparkSession, input_topic: str, registry: DataFrame, output_topic: str, quarantine: str
+) -> None:
+    """Mirror an Avro persons topic into a JSON persons topic, keeping record times."""
+    decoded = decode_person_avro(spread(read_topic(spark, input_topic)), registry).checkpoint(eager=True)
+    decoded.where(~F.col("valid")).select(
+        "partition", "offset", "reason", "schema_id", F.octet_length("value").alias("length"), "timestamp"
+    ).write.mode("append").parquet(quarantine)
+    good = decoded.where(F.col("valid"))
+    append_topic(to_records(good, None, person_json(), "timestamp"), output_topic)
+
+
+def run_json_to_avro_mirror(
+    spark: SparkSession,
+    input_topic: str,
+    registry: DataFrame,
+    output_topic: str,
+    quarantine: str,
+    schema_id: int = 1,
+) -> None:
+    """Re-encode a JSON persons topic as framed Avro records, keeping record times.
+
+    Invalid payloads and persons with a null field (which schema version 1
+    cannot hold) go to the quarantine with their reason.
+    """
+    schema = registered_schema(registry, schema_id)
+    decoded = decode_person_json(spread(read_topic(spark, input_topic))).checkpoint(eager=True)
+    reason = F.coalesce(F.col("reason"), F.concat(F.lit("null_field:"), null_field()))
+    decoded.where(~F.col("valid") | null_field().isNotNull()).select(
+        "partition", "offset", reason.alias("reason"), "timestamp"
+    ).write.mode("append").parquet(quarantine)
+    good = decoded.where(F.col("valid") & null_field().isNull())
+    encoded = with_person_avro(good, schema, schema_id, "_payload")
+    append_topic(to_records(encoded, None, "_payload", "timestamp"), output_topic)
+
+
+def run_publish_ticks(events: DataFrame, time_col: str, topic: str) -> None:
+    """Publish event times as tick records (key second, value window,second,label) stamped with the event time."""
+    ticks = label_ticks(events, F.unix_millis(F.col(time_col)))
+    append_topic(to_records(ticks, "key", "value", "timestamp"), topic)

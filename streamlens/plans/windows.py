@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamlens.operators import windows as W
 from streamlens.operators.records import audit_tick_labels, late_records
 from streamlens.sources.tables import table_path
-from streamlens.sources.topics import read_topic
+from streamlens.sources.topics import append_topic, read_topic, to_records
 
 # DuckDB statement of the global 10-second window count, over the table event_topic.
 WINDOW_COUNTS_SQL = """
@@ -104,3 +104,9 @@ def late_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 def event_label_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit_tick_labels(events_topic(spark, base))
+
+
+def run_window_counts(spark: SparkSession, input_topic: str, output_topic: str, size_ms: int = W.TEN_SECONDS_MS) -> None:
+    """Batch window counts from an events topic, written as key/value records to a counts topic."""
+    counts = W.as_text_records(W.window_counts(read_topic(spark, input_topic), size_ms))
+    append_topic(to_records(counts, "key", "value"), output_topic)
