@@ -46,11 +46,17 @@ def test_ages_stream_restart_is_exactly_once(spark, sf0001, tmp_path):
 def test_window_stream_revises_late_records(spark, sf0001, tmp_path):
     topic = _split_topic(spark, sf0001, "event_topic", str(tmp_path / "topic"))
     updates, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
-    q = SW.start_window_counts_stream(spark, topic, updates, ckpt, source_options={"maxFilesPerTrigger": "1"})
+    table = str(tmp_path / "counts")
+    q = SW.start_window_counts_stream(spark, topic, updates, ckpt, source_options={"maxFilesPerTrigger": "1"}, table=table)
     run_to_end(q)
-    got = SW.current_counts(spark, updates)
     expected = W.window_counts(spark, sf0001)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    for got in (SW.current_counts(spark, updates), SW.read_counts_table(spark, table)):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Applying the last batch's updates again leaves the table unchanged.
+    last = spark.read.parquet(updates).agg(F.max("batch")).first()[0]
+    before = sorted(SW.read_counts_table(spark, table).collect())
+    SW.upsert_counts(spark, spark.read.parquet(f"{updates}/batch_id={last}"), table)
+    assert sorted(SW.read_counts_table(spark, table).collect()) == before
     batches = spark.read.parquet(updates).select("batch").distinct().count()
     assert batches >= 2
 
