@@ -34,6 +34,7 @@ def latest_at_or_before(
     payload: Sequence[tuple[str, Column]] = (),
     match: str = "match",
     slices: int | None = None,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add struct column ``match`` to ``outputs``: the latest input with the same key.
 
@@ -41,6 +42,11 @@ def latest_at_or_before(
     fields; among inputs with the same time, the greatest payload wins. It is
     null when no input of that key has a time at or before the output's.
     One row is returned per output row.
+
+    ``tiebreak`` names output columns that tell output rows apart (such as
+    their record position). They extend the sort key, so that many copies of
+    one output record, which share key and time, can still be split across
+    tasks by the range partitioning of the scan.
     """
     candidate = F.struct(in_time.alias("ms"), *[c.alias(n) for n, c in payload])
     candidates = (
@@ -54,7 +60,8 @@ def latest_at_or_before(
     keyed = tagged.where(F.col(_K).isNotNull() & F.col(_T).isNotNull())
     unkeyed = tagged.where(F.col(_K).isNull() | F.col(_T).isNull())
     merged = keyed.unionByName(candidates, allowMissingColumns=True)
-    scanned = running_aggregate(merged, [_K], [_T, _SIDE], _CAND, match, "max", inclusive=True, slices=slices)
+    order = [_T, _SIDE, *tiebreak]
+    scanned = running_aggregate(merged, [_K], order, _CAND, match, "max", inclusive=True, slices=slices)
     matched = scanned.where(F.col(_SIDE) == 1).drop(_CAND)
     misses = unkeyed.withColumn(match, F.lit(None).cast(candidates.schema[_CAND].dataType))
     return matched.unionByName(misses).drop(_K, _T, _SIDE)

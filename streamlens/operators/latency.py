@@ -18,11 +18,15 @@ from streamlens.sources.tables import shared_dir
 HOUR_MS = 3_600_000
 
 
-def match_outputs(outputs: DataFrame, inputs: DataFrame, with_birth: bool = False) -> DataFrame:
+def match_outputs(
+    outputs: DataFrame, inputs: DataFrame, with_birth: bool = False, tiebreak: tuple[str, ...] = ("partition", "offset")
+) -> DataFrame:
     """Match each output (key, out_ms) to the latest input (key, in_ms, partition, offset).
 
     Returns the output columns plus ``in_ms``, ``latency_ms`` and ``matched``,
-    and with ``with_birth`` the matched input's ``in_birth``.
+    and with ``with_birth`` the matched input's ``in_birth``. ``tiebreak``
+    names output columns that identify an output record (see
+    :func:`streamlens.operators.asof.latest_at_or_before`).
     """
     payload = [("partition", F.col("partition")), ("offset", F.col("offset"))]
     if with_birth:
@@ -35,6 +39,7 @@ def match_outputs(outputs: DataFrame, inputs: DataFrame, with_birth: bool = Fals
         in_key=F.col("key"),
         in_time=F.col("in_ms"),
         payload=payload,
+        tiebreak=[c for c in tiebreak if c in outputs.columns],
     )
     res = (
         res.withColumn("in_ms", F.col("match.ms"))

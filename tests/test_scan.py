@@ -44,3 +44,20 @@ def test_positions_match_row_number(spark):
     for slices in (1, 4, 9):
         got = position_in_group(df, ["g"], ["t", "id"], "p", slices=slices)
         assert _same(got, expected)
+
+
+def test_hot_copy_group_spreads_over_slices(spark):
+    """Many copies of one output record (same key and time) land in several slices."""
+    from streamlens.operators.asof import latest_at_or_before
+    from streamlens.operators.scan import stable_slices
+
+    # Made-up records: 3000 copies of one output plus a few inputs of the same key.
+    outs = spark.createDataFrame([(i, "hot", 5000) for i in range(3000)], "offset long, key string, out_ms long")
+    ins = spark.createDataFrame([("hot", 1000), ("hot", 4000), ("hot", 6000)], "key string, in_ms long")
+    res = latest_at_or_before(
+        outs, ins, F.col("key"), F.col("out_ms"), F.col("key"), F.col("in_ms"), tiebreak=["offset"], slices=6
+    )
+    assert res.where(F.col("match.ms") == 4000).count() == 3000
+    tagged = outs.withColumn("side", F.lit(1))
+    sliced = stable_slices(tagged, [F.col("key"), F.col("out_ms"), F.col("side"), F.col("offset")], 6)
+    assert sliced.select("_scan_slice").distinct().count() >= 4
