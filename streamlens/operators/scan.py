@@ -3,30 +3,37 @@
 A window function partitioned by a group key sends each group to one task, so
 a group holding a third of all rows would be handled by a single core. The
 scan here instead range-partitions the rows on (group, order) into a fixed
-number of slices. Range bounds come from sampling the sort key, so a hot group
-is cut across many slices. Each slice computes its local running aggregate,
-and each (slice, group) segment receives one carry row holding the aggregate
-of the same group's segments in earlier slices. The carry table has at most
-one row per segment, that is, at most #groups + #slices rows. The slicing is
-checkpointed so that the rows and the carries agree on it.
-
-Supported aggregates are associative: ``max``, ``min`` and ``sum``.
+number of slices; range bounds come from sampling the sort key, so a hot group
+is cut across many slices. Each slice computes its local running aggregate per
+group, and the first group of each slice (the only one that can continue from
+earlier slices) receives a carry: the aggregate of that group's rows in the
+earlier slices. There is at most one carry per slice, so the carries are
+broadcast.
+
+The sliced rows are written once, as a table bucketed by slice in the shared
+checkpoint folder. That fixes the slicing for every consumer (a second
+evaluation of a range partitioning may sample different bounds), survives the
+loss of any executor, and tells Spark that the rows are already clustered by
+slice, so the per-slice window and the per-slice summaries need no further
+shuffle. Supported aggregates are associative: ``max``, ``min`` and ``sum``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.sources.tables import shared_dir
+from streamlens.sources.tables import fresh_dir
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
+_COMBINE = {"max": F.greatest, "min": F.least}
 
 _SLICE = "_scan_slice"
-_IS_ROW = "_scan_is_row"
-_CARRY = "_scan_carry"
+_LABEL = "_scan_label"
 
 
 def default_slices(df: DataFrame) -> int:
@@ -34,17 +41,44 @@ def default_slices(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@lru_cache(maxsize=64)
+def _labels_for(n: int, spark_id: int) -> tuple[int, ...]:
+    """Small integers whose hash bucket among ``n`` buckets is 0, 1, ..., n-1."""
+    spark = SparkSession.getActiveSession()
+    candidates = spark.range(0, 64 * n).select(
+        F.col("id").cast("int").alias("label"), F.pmod(F.hash(F.col("id").cast("int")), F.lit(n)).alias("bucket")
+    )
+    found = {r.bucket: r.label for r in candidates.groupBy("bucket").agg(F.min("label").alias("label")).collect()}
+    if len(found) < n:
+        raise RuntimeError(f"could not find a label for every one of {n} buckets")
+    return tuple(found[i] for i in range(n))
+
+
 def stable_slices(df: DataFrame, sort_key: Sequence[Column], slices: int) -> DataFrame:
-    """Range-partition ``df`` on ``sort_key`` into ``slices`` and record each row's slice.
+    """Range-partition ``df`` on ``sort_key`` into ``slices``, fixed and clustered by slice.
 
-    Range bounds are sampled at run time, and a second evaluation of the same
-    plan may sample differently. The sliced rows are therefore checkpointed to
-    the shared checkpoint folder, so every consumer sees one fixed slicing and
-    a lost executor is recovered from the checkpoint, not by re-slicing.
+    Adds ``_scan_slice`` (0 to slices-1, in sort order) and ``_scan_label``.
+    The rows are written to the shared folder as a table bucketed on the label,
+    whose values are chosen so that bucket i holds exactly slice i. The
+    catalog entry is dropped as soon as the result is resolved; the data stays.
     """
-    shared_dir(df.sparkSession)
-    sliced = df.repartitionByRange(slices, *sort_key).withColumn(_SLICE, F.spark_partition_id())
-    return sliced.checkpoint(eager=True)
+    spark = df.sparkSession
+    labels = _labels_for(slices, id(spark))
+    label = F.element_at(F.array(*[F.lit(v) for v in labels]), F.spark_partition_id() + 1)
+    sliced = (
+        df.repartitionByRange(slices, *sort_key)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .withColumn(_LABEL, label)
+    )
+    path = fresh_dir(spark, "scan-slices")
+    name = f"streamlens_scan_{uuid.uuid4().hex}"
+    sliced.write.bucketBy(slices, _LABEL).option("path", path).saveAsTable(name)
+    try:
+        table = spark.table(name)
+        _ = table.schema
+        return table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def running_aggregate(
@@ -61,8 +95,8 @@ def running_aggregate(
 
     Rows are ordered by ``order_cols`` within each group of ``group_cols``.
     ``inclusive=False`` leaves the current row out (earlier rows only). Order
-    columns should make the order total; ties fall into either order.
-    The result equals a window function
+    columns should make the order total; ties fall into either order. The
+    result equals a window function
     ``agg(value) OVER (PARTITION BY group ORDER BY order ROWS UNBOUNDED PRECEDING)``.
     """
     if agg not in _AGGS:
@@ -72,24 +106,38 @@ def running_aggregate(
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
 
-    sliced = stable_slices(df, [*[F.col(g) for g in group_cols], *order], n)
-    segments = sliced.groupBy(_SLICE, *group_cols).agg(fn(value).alias("_seg"))
+    table = stable_slices(df, [*[F.col(g) for g in group_cols], *order], n)
+    frame_end = Window.currentRow if inclusive else -1
+    local_window = (
+        Window.partitionBy(_LABEL, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    local = table.withColumn("_scan_local", fn(value).over(local_window))
+
+    # Aggregate of each (slice, group) segment, then of the same group's earlier segments.
+    segments = table.groupBy(_LABEL, _SLICE, *group_cols).agg(fn(value).alias("_scan_seg"))
     earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry_names = {g: f"_scan_carry_key{i}" for i, g in enumerate(group_cols)}
     carries = (
-        segments.withColumn(value, fn("_seg").over(earlier))
-        .where(F.col(value).isNotNull())
-        .select(_SLICE, *group_cols, value, F.lit(0).alias(_IS_ROW))
-    )
-    rows = sliced.withColumn(_IS_ROW, F.lit(1))
-    both = rows.unionByName(carries, allowMissingColumns=True)
-    frame_end = Window.currentRow if inclusive else -1
-    local = (
-        Window.partitionBy(_SLICE, *group_cols)
-        .orderBy(F.col(_IS_ROW), *order)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+        segments.withColumn("_scan_carry", fn("_scan_seg").over(earlier))
+        .where(F.col("_scan_carry").isNotNull())
+        .select(
+            F.col(_SLICE).alias("_scan_carry_slice"),
+            *[F.col(g).alias(carry_names[g]) for g in group_cols],
+            "_scan_carry",
+        )
     )
-    result = both.withColumn(out, fn(value).over(local)).where(F.col(_IS_ROW) == 1)
-    return result.drop(_SLICE, _IS_ROW)
+    # Only the first group of a slice can continue from earlier slices: at most one carry per slice.
+    cond = [F.col(_SLICE) == F.col("_scan_carry_slice")] + [
+        F.col(g).eqNullSafe(F.col(carry_names[g])) for g in group_cols
+    ]
+    joined = local.join(F.broadcast(carries), cond, "left")
+    if agg == "sum":
+        total = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0))
+        combined = F.when(F.col("_scan_carry").isNull() & F.col("_scan_local").isNull(), F.lit(None)).otherwise(total)
+    else:
+        combined = _COMBINE[agg](F.col("_scan_carry"), F.col("_scan_local"))
+    result = joined.withColumn(out, combined)
+    return result.drop(_SLICE, _LABEL, "_scan_local", "_scan_carry", "_scan_carry_slice", *carry_names.values())
 
 
 def position_in_group(
