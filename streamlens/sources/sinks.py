@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(path)

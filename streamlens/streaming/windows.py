@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamlens.sources.sinks import path_exists
 from streamlens.sources.tables import fresh_dir, table_path
 from streamlens.sources.topics import read_topic
-from pyspark.sql.utils import AnalysisException
-
 from streamlens.functions import floor_div
 from streamlens.streaming.runner import batch_path, run_to_end, start, write_batch
 
@@ -71,12 +70,12 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
     """
     day = F.date_from_unix_date(floor_div(F.col("window_start_ms"), 86_400_000).cast("int"))
     fresh = updates.select("window_start_ms", "records", "batch").withColumn("day", day)
-    try:
+    if path_exists(spark, table):
         current = spark.read.parquet(table)
         touched = fresh.select("day").distinct()
         current = current.join(F.broadcast(touched), "day", "left_semi").select(*fresh.columns)
         merged = current.unionByName(fresh)
-    except AnalysisException:
+    else:
         merged = fresh
     latest = merged.groupBy("day", "window_start_ms").agg(
         F.max(F.struct("batch", "records")).alias("_last")
