@@ -1,0 +1,146 @@
+"""Avro binary bodies decoded with built-in Column expressions.
+
+The payload's hex text is read eight bytes at a time (one ``conv`` per word),
+bytes are cut out with shifts, and each variable-length number is assembled
+with arithmetic. Fields are read one after another: every step adds the
+field's value and the position after it as columns, so later steps refer to
+them instead of recomputing them. Several writer schemas are handled in one
+pass; each row follows the steps of its own schema id.
+
+Supported field types: null, boolean, int, long, string and unions of these,
+which covers flat records such as the person schemas. Other types are left
+to the pandas decoder in :mod:`streamlens.sources.avro_codec`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SUPPORTED = {"null", "boolean", "int", "long", "string"}
+
+_HEX = "_avx_hex"
+_LEN = "_avx_len"
+_POS = "_avx_pos"
+_OK = "_avx_ok"
+
+
+def supported(fields) -> bool:
+    for _, t in fields:
+        branches = t if isinstance(t, list) else [t]
+        if any(b not in SUPPORTED for b in branches):
+            return False
+    return True
+
+
+def _word(pos: Column) -> Column:
+    """Eight payload bytes from byte offset ``pos`` as a big-endian BIGINT; bytes past the end read as 0."""
+    return F.conv(F.rpad(F.substring(F.col(_HEX), pos * 2 + 1, 16), 16, "0"), 16, -10).cast("long")
+
+
+def _read_varint(df: DataFrame, pos: Column, name: str) -> DataFrame:
+    """Add ``{name}_n`` (bytes used), ``{name}_v`` (zigzag-decoded value) and ``{name}_ok``."""
+    df = df.withColumn(f"{name}_w0", _word(pos)).withColumn(f"{name}_w1", _word(pos + 8))
+    w0, w1 = F.col(f"{name}_w0"), F.col(f"{name}_w1")
+
+    def byte(i: int) -> Column:
+        w, shift = (w0, 56 - 8 * i) if i < 8 else (w1, 56 - 8 * (i - 8))
+        return F.shiftrightunsigned(w, shift).bitwiseAND(F.lit(255))
+
+    # Bytes used: one more for every leading byte with its high bit set.
+    n = F.lit(1)
+    run = F.lit(True)
+    for i in range(9):
+        run = run & (byte(i) >= 128)
+        n = n + run.cast("int")
+    df = df.withColumn(f"{name}_n", n).withColumn(f"{name}_long", run & (byte(9) >= 128))
+    used = F.col(f"{name}_n")
+    raw = F.lit(0).cast("long")
+    for i in range(10):
+        piece = F.shiftleft(byte(i).bitwiseAND(F.lit(127)).cast("long"), 7 * i)
+        raw = raw.bitwiseOR(F.when(F.lit(i) < used, piece).otherwise(F.lit(0).cast("long")))
+    raw_c = raw
+    value = F.shiftrightunsigned(raw_c, 1).bitwiseXOR(-(raw_c.bitwiseAND(F.lit(1))))
+    ok = ~F.col(f"{name}_long") & (pos + used <= F.col(_LEN))
+    df = df.withColumn(f"{name}_v", value).withColumn(f"{name}_ok", ok)
+    return df.drop(f"{name}_w0", f"{name}_w1", f"{name}_long")
+
+
+def _value_after(t: str, pos: Column, num: str) -> tuple[Column, Column, Column]:
+    """(value text, position after it, ok) of a primitive value of type ``t`` at ``pos``.
+
+    ``num`` names the variable-length number read at ``pos`` (the value of a
+    long, or the byte length of a string).
+    """
+    n, v, vok = F.col(f"{num}_n"), F.col(f"{num}_v"), F.col(f"{num}_ok")
+    if t == "null":
+        return F.lit(None).cast("string"), pos, F.lit(True)
+    if t in ("long", "int"):
+        ok = vok if t == "long" else vok & v.between(-(2**31), 2**31 - 1)
+        return v.cast("string"), pos + n, ok
+    if t == "boolean":
+        byte = F.shiftrightunsigned(_word(pos), 56).bitwiseAND(F.lit(255))
+        return (byte == 1).cast("string"), pos + 1, (pos + 1 <= F.col(_LEN)) & (byte <= 1)
+    # string: a length, then that many bytes of UTF-8
+    start = pos + n
+    fits = vok & (v >= 0) & (start + v <= F.col(_LEN))
+    text = F.when(fits, F.substring(F.col("_avx_body"), (start + 1).cast("int"), v.cast("int")).cast("string"))
+    ok = fits & F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    return text, start + F.when(fits, v).otherwise(F.lit(0)), ok
+
+
+def decode_bodies(df: DataFrame, body: Column, schema_id: Column, schemas: dict[int, tuple], wanted: list[str]) -> DataFrame:
+    """Decode Avro bodies by schema id.
+
+    Adds ``_avx_valid`` (the whole body is exactly one record of the row's
+    schema) and ``_avx_field_<name>`` for each wanted field name, as text
+    (longs as decimal digits). ``schemas`` maps schema id to its
+    (name, type) fields.
+    """
+    sid = F.col("_avx_sid")
+    df = df.withColumn("_avx_sid", schema_id).withColumn("_avx_body", body)
+    df = df.withColumn(_HEX, F.hex(F.col("_avx_body"))).withColumn(_LEN, F.octet_length(F.col("_avx_body")).cast("long"))
+    df = df.withColumn(_POS, F.lit(0).cast("long")).withColumn(_OK, F.lit(True))
+    out_cols = {w: f"_avx_field_{w}" for w in wanted}
+    for c in out_cols.values():
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    depth = max((len(f) for f in schemas.values()), default=0)
+    for i in range(depth):
+        pos = F.col(_POS)
+        num, num2 = f"_avx{i}a", f"_avx{i}b"
+        df = _read_varint(df, pos, num)
+        here = {s: f[i] for s, f in schemas.items() if i < len(f)}
+        if any(isinstance(t, list) for _, t in here.values()):
+            df = _read_varint(df, pos + F.col(f"{num}_n"), num2)
+        updates: dict[str, Column] = {}
+        new_pos, new_ok = None, None
+        for s, (name, t) in here.items():
+            if isinstance(t, list):
+                idx, branch_pos = F.col(f"{num}_v"), pos + F.col(f"{num}_n")
+                value = nxt = ok = None
+                for j, bt in enumerate(t):
+                    bv, bp, bo = _value_after(bt, branch_pos, num2)
+                    c = idx == j
+                    value = F.when(c, bv) if value is None else value.when(c, bv)
+                    nxt = F.when(c, bp) if nxt is None else nxt.when(c, bp)
+                    ok = F.when(c, bo) if ok is None else ok.when(c, bo)
+                ok = F.col(f"{num}_ok") & F.coalesce(ok, F.lit(False))
+            else:
+                value, nxt, ok = _value_after(t, pos, num)
+            this = sid == s
+            new_pos = F.when(this, nxt) if new_pos is None else new_pos.when(this, nxt)
+            new_ok = F.when(this, ok) if new_ok is None else new_ok.when(this, ok)
+            if name in out_cols:
+                oc = out_cols[name]
+                updates[oc] = F.when(this, value).otherwise(updates.get(oc, F.col(oc)))
+        keep = [c for c in df.columns if c not in updates and c not in (_POS, _OK)]
+        df = df.select(
+            *keep,
+            *[e.alias(k) for k, e in updates.items()],
+            new_pos.otherwise(F.col(_POS)).alias(_POS),
+            (F.col(_OK) & new_ok.otherwise(F.lit(True))).alias(_OK),
+        )
+        df = df.drop(*[c for c in df.columns if c.startswith(f"_avx{i}a_") or c.startswith(f"_avx{i}b_")])
+    valid = sid.isin(*schemas.keys()) & F.col(_OK) & (F.col(_POS) == F.col(_LEN))
+    df = df.withColumn("_avx_valid", F.coalesce(valid, F.lit(False)))
+    return df.drop(_HEX, _LEN, _POS, _OK, "_avx_body", "_avx_sid")
