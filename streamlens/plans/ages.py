@@ -27,6 +27,7 @@ FROM person_roster
 
 
 def persons_json_topic(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON persons topic snapshot with the record envelope."""
     return read_topic(spark, table_path(base, "person_json_topic"))
 
 
@@ -72,10 +73,12 @@ def ages_json(
 
 
 def ages_json_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """Ages of every JSON persons-topic record as of 2025-02-28 in UTC; invalid payloads become tombstones keeping the record key."""
     return ages_json(spark, base, AS_OF, "UTC", "null")
 
 
 def ages_json_strict(spark: SparkSession, base: str) -> DataFrame:
+    """The same ages job, stopping with an error at the first invalid or null payload."""
     return ages_json(spark, base, AS_OF, "UTC", "fail")
 
 
@@ -106,6 +109,7 @@ def run_ages_json(
 
 
 def person_roster(spark: SparkSession, base: str) -> DataFrame:
+    """The typed person roster."""
     return read_table(spark, base, "person_roster", PERSON_ROSTER)
 
 

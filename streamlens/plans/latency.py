@@ -45,18 +45,22 @@ def processor_latency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latency_report(spark: SparkSession, base: str) -> DataFrame:
+    """The monitor's text line per ages-topic record: its latency, or that its name was not found."""
     return L.report_lines(processor_latency(spark, base))
 
 
 def unanswered_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Valid persons-topic records that no ages-topic record with the same name follows."""
     return L.unanswered(person_inputs(spark, base), age_outputs(spark, base))
 
 
 def latency_hourly_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of output time: outputs, matches, misses and minimum, mean and maximum latency."""
     return L.hourly_summary(processor_latency(spark, base))
 
 
 def latency_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour: approximate median, 90th and 99th percentile of matched latencies."""
     return L.hourly_quantiles(processor_latency(spark, base))
 
 
@@ -67,12 +71,15 @@ def age_output_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_input_per_name(spark: SparkSession, base: str) -> DataFrame:
+    """The monitor's lookup table: time and position of each name's latest valid input."""
     return L.latest_per_key(person_inputs(spark, base))
 
 
 def distinct_names_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: valid input records and an estimate of distinct full names."""
     return L.distinct_keys_per_day(person_inputs(spark, base))
 
 
 def top_input_names(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The names with most valid input records and their share, to expose key skew."""
     return L.top_keys(person_inputs(spark, base), n)

@@ -51,6 +51,7 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
 
 
 def group_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """The consumer groups' commit log."""
     return read_table(spark, base, "group_offsets", GROUP_OFFSETS)
 
 
@@ -61,6 +62,7 @@ def topic_resume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per committed group, topic and partition: committed offset, end offset and lag."""
     return O.consumer_lag(all_topics(spark, base), group_offsets(spark, base))
 
 

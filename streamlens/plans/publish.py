@@ -18,6 +18,7 @@ from streamlens.sources.topics import append_topic, read_topic, to_records
 
 
 def schema_registry(spark: SparkSession, base: str) -> DataFrame:
+    """The schema registry table (schema id, subject, version, Avro schema text)."""
     return read_table(spark, base, "schema_registry", SCHEMA_REGISTRY)
 
 
@@ -30,6 +31,7 @@ def registered_schema(registry: DataFrame, schema_id: int) -> str:
 
 
 def decoded_persons_avro(spark: SparkSession, base: str) -> DataFrame:
+    """Every Avro persons-topic record decoded by its writer schema, with valid and reason."""
     topic = spread(read_topic(spark, table_path(base, "person_avro_topic")))
     return decode_person_avro(topic, schema_registry(spark, base))
 
@@ -56,6 +58,7 @@ def ages_avro(
 
 
 def ages_avro_strict(spark: SparkSession, base: str) -> DataFrame:
+    """The Avro ages job, stopping with an error at the first undecodable or null payload."""
     return ages_avro(spark, base, AS_OF, "UTC", "fail")
 
 

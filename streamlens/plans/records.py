@@ -42,8 +42,10 @@ def all_topics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of records sent more than once (equal key, value and timestamp) in each topic."""
     return find_copies(all_topics(spark, base))
 
 
 def topic_text(spark: SparkSession, base: str, table: str = "age_topic") -> DataFrame:
+    """A topic's key and value bytes read as UTF-8 text, with the other envelope columns."""
     return as_text(read_topic(spark, table_path(base, table)))

@@ -65,6 +65,7 @@ def run_ages_latest_view(spark: SparkSession, ages_topic: str, view_path: str) -
 
 
 def read_latest_view(spark: SparkSession, view_path: str) -> DataFrame:
+    """The current content of a view maintained by run_ages_latest_view."""
     states = sinks.latest_version(spark, f"{view_path}/states")
     if states is None:
         raise FileNotFoundError(view_path)

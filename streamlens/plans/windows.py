@@ -66,6 +66,7 @@ FROM seen WHERE ms < mb
 
 
 def events_topic(spark: SparkSession, base: str) -> DataFrame:
+    """The events topic snapshot with the record envelope."""
     return read_topic(spark, table_path(base, "event_topic"))
 
 
@@ -80,14 +81,17 @@ def window_changelog(spark: SparkSession, base: str, size_ms: int = W.TEN_SECOND
 
 
 def window_counts_per_key(spark: SparkSession, base: str, size_ms: int = W.TEN_SECONDS_MS) -> DataFrame:
+    """Counts per 10-second window and record key, the keyed alternative to the global count."""
     return W.window_counts_per_key(events_topic(spark, base), size_ms)
 
 
 def window_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Global count per one-hour event-time window."""
     return W.window_counts_timestamps(events_topic(spark, base), W.ONE_HOUR_MS)
 
 
 def window_counts_distinct_records(spark: SparkSession, base: str, size_ms: int = W.TEN_SECONDS_MS) -> DataFrame:
+    """Window counts where records sent more than once count once."""
     return W.distinct_record_counts(events_topic(spark, base), size_ms)
 
 
@@ -99,10 +103,12 @@ def window_counts_final_only(
 
 
 def late_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Records that arrived after a later-stamped record of their partition, and by how much."""
     return late_records(events_topic(spark, base))
 
 
 def event_label_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Each tick's payload label checked against its record key and time."""
     return audit_tick_labels(events_topic(spark, base))
 
 

@@ -27,6 +27,7 @@ AS_OF = date(2025, 2, 28)
 
 
 def _ages_writer(decode, sink: str, quarantine: str | None, as_of: date, zone: str):
+    """The micro-batch writer of the ages streams: ages and quarantine, each under the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(spread(batch)).persist()
         try:

@@ -46,6 +46,7 @@ STATE_SCHEMA = "last_in_ms BIGINT"
 
 
 def _match_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Match one name's outputs of a micro-batch to its latest applied input; update the state."""
     parts = list(chunks)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     side = rows["side"].to_numpy()
@@ -81,6 +82,7 @@ def _match_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 
 def _masked(values: np.ndarray, keep: np.ndarray) -> pd.arrays.IntegerArray:
+    """Integer array with nulls where ``keep`` is false."""
     return pd.arrays.IntegerArray(values.astype("int64"), ~keep)
 
 
@@ -127,6 +129,7 @@ def start_latency_stream_keyed_state(
 
 
 def _state_path(state_root: str, batch_id: int) -> str:
+    """Folder of the state version written by micro-batch ``batch_id``."""
     return f"{state_root.rstrip('/')}/version={batch_id}"
 
 

@@ -35,6 +35,7 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output below a batch-folder sink."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
