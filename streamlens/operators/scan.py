@@ -27,7 +27,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.sources.tables import fresh_dir
+from streamlens.sources.tables import fresh_dir, shared_dir
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 _COMBINE = {"max": F.greatest, "min": F.least}
@@ -63,6 +63,7 @@ def stable_slices(df: DataFrame, sort_key: Sequence[Column], slices: int) -> Dat
     catalog entry is dropped as soon as the result is resolved; the data stays.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     labels = _labels_for(slices, id(spark))
     label = F.element_at(F.array(*[F.lit(v) for v in labels]), F.spark_partition_id() + 1)
     sliced = (
@@ -72,7 +73,12 @@ def stable_slices(df: DataFrame, sort_key: Sequence[Column], slices: int) -> Dat
     )
     path = fresh_dir(spark, "scan-slices")
     name = f"streamlens_scan_{uuid.uuid4().hex}"
-    sliced.write.bucketBy(slices, _LABEL).option("path", path).saveAsTable(name)
+    try:
+        sliced.write.bucketBy(slices, _LABEL).option("path", path).saveAsTable(name)
+    except Exception:
+        # Without a writable catalog the slicing is still fixed by a
+        # checkpoint; the per-slice window then shuffles the rows once more.
+        return sliced.checkpoint(eager=True)
     try:
         table = spark.table(name)
         _ = table.schema

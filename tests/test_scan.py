@@ -61,3 +61,16 @@ def test_hot_copy_group_spreads_over_slices(spark):
     tagged = outs.withColumn("side", F.lit(1))
     sliced = stable_slices(tagged, [F.col("key"), F.col("out_ms"), F.col("side"), F.col("offset")], 6)
     assert sliced.select("_scan_slice").distinct().count() >= 4
+
+
+def test_scan_without_a_writable_catalog(spark, monkeypatch):
+    """If a bucketed table cannot be registered, the scan checkpoints instead and stays exact."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    def refuse(self, *args, **kwargs):
+        raise RuntimeError("catalog is read-only")
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    df = _data(spark, n=2000, seed=11)
+    expected = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
+    assert _same(position_in_group(df, ["g"], ["t", "id"], "p", slices=5), expected)
