@@ -70,7 +70,8 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
     """
     day = F.date_from_unix_date(floor_div(F.col("window_start_ms"), 86_400_000).cast("int"))
     fresh = updates.select("window_start_ms", "records", "batch").withColumn("day", day)
-    if path_exists(spark, table):
+    exists = path_exists(spark, table)
+    if exists:
         current = spark.read.parquet(table)
         touched = fresh.select("day").distinct()
         current = current.join(F.broadcast(touched), "day", "left_semi").select(*fresh.columns)
@@ -80,8 +81,9 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
     latest = merged.groupBy("day", "window_start_ms").agg(
         F.max(F.struct("batch", "records")).alias("_last")
     ).select("window_start_ms", F.col("_last.records").alias("records"), F.col("_last.batch").alias("batch"), "day")
-    # The merge reads the partitions it replaces, so it is materialised first.
-    latest = latest.checkpoint(eager=True)
+    if exists:
+        # The merge reads the partitions it replaces, so it is materialised first.
+        latest = latest.checkpoint(eager=True)
     (
         latest.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
