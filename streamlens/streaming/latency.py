@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.functions import epoch_ms, full_name, utf8_text
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import fresh_dir, table_path
+from streamlens.sources.tables import fresh_dir, spread, table_path
 from streamlens.sources.topics import read_topic
 from streamlens.operators.latency import match_outputs
 from streamlens.streaming.runner import run_to_end, start, write_batch
@@ -149,12 +149,17 @@ def start_latency_stream(
     """
     persons = read_topic(spark, input_topic, streaming=True, options=source_options)
     ages = read_topic(spark, output_topic, streaming=True, options=source_options)
-    tagged = tagged_stream(persons, ages)
+    # Raw records of both topics; payloads are decoded per micro-batch, after
+    # the batch has been spread over the cluster's cores.
+    raw = persons.withColumn("_side", F.lit(0)).unionByName(ages.withColumn("_side", F.lit(1)))
     state_root = f"{checkpoint.rstrip('/')}/latency_state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.persist()
+        spread_batch = spread(batch)
+        rows = tagged_stream(
+            spread_batch.where(F.col("_side") == 0).drop("_side"), spread_batch.where(F.col("_side") == 1).drop("_side")
+        ).persist()
         try:
             inputs = rows.where(F.col("side") == 0).select("key", F.col("ms").alias("in_ms"))
             if batch_id > 0:
@@ -173,7 +178,7 @@ def start_latency_stream(
         finally:
             rows.unpersist()
 
-    return start(lambda: tagged.writeStream.foreachBatch(process), checkpoint, "processor_latency", trigger)
+    return start(lambda: raw.writeStream.foreachBatch(process), checkpoint, "processor_latency", trigger)
 
 
 def processor_latency_stream(spark: SparkSession, base: str) -> DataFrame:
