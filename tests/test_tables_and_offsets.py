@@ -98,3 +98,12 @@ def test_published_synthetic_persons_decode(spark, sf0001):
     decoded = decode_person_json(pub.withColumn("value", F.col("value").cast("binary")))
     assert decoded.where(~F.col("valid")).count() == 0
     assert pub.count() == A.person_roster(spark, sf0001).count()
+
+
+def test_narrow_person_keeps_ages(spark, sf0001):
+    from streamlens.operators.persons import ages_records, narrow_person
+
+    decoded = P.decoded_persons_avro(spark, sf0001)
+    narrow = narrow_person(decoded)
+    assert narrow.where(F.col("city").isNotNull() | F.col("ipAddress").isNotNull()).count() == 0
+    assert sorted(ages_records(narrow, A.AS_OF).collect()) == sorted(ages_records(decoded, A.AS_OF).collect())
