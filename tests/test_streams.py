@@ -124,3 +124,15 @@ def test_latency_state_carries_across_batches_and_restarts(spark, tmp_path):
         run_to_end(start(spark, f"{persons}/p*", f"{ages}/a*", sink_k, ckpt_k))
         got = {r.offset: r.latency_ms for r in spark.read.parquet(sink_k).collect()}
         assert got == {0: None, 1: 500, 2: 600, 3: None}
+
+
+def test_window_stream_restart_keeps_result(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "topic")
+    topic = _split_topic(spark, sf0001, "event_topic", folder, only=[0])
+    updates, ckpt, table = str(tmp_path / "u"), str(tmp_path / "c"), str(tmp_path / "t")
+    run_to_end(SW.start_window_counts_stream(spark, topic, updates, ckpt, table=table))
+    _split_topic(spark, sf0001, "event_topic", folder, only=[1, 2, 3])
+    run_to_end(SW.start_window_counts_stream(spark, topic, updates, ckpt, table=table))
+    expected = W.window_counts(spark, sf0001)
+    for got in (SW.current_counts(spark, updates), SW.read_counts_table(spark, table)):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
