@@ -7,7 +7,7 @@ from streamlens.functions import full_name
 from streamlens.plans import ages as A
 from streamlens.sources.json_codec import decode_person_json, person_json
 
-import reference_json
+import plain_json_rules
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -23,7 +23,7 @@ def test_decode_matches_python_rules(spark, data_root, folder):
     source = topic.select("partition", "offset", "value").collect()
     assert len(got) == len(source)
     for r in source:
-        reason, fields = reference_json.decode(r.value)
+        reason, fields = plain_json_rules.decode(r.value)
         g = got[(r.partition, r.offset)]
         assert g.reason == reason, (r.value, g.reason, reason)
         if fields is not None:
