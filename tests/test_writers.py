@@ -68,3 +68,27 @@ def test_publish_writers(spark, sf0001, tmp_path):
     ticks = _records(spark, str(tmp_path / "ticks"))
     assert ticks.count() == ev.count()
     assert ticks.where(F.col("value").isNotNull() & ~F.col("value").cast("string").endswith(",on time")).count() == 0
+
+
+def test_command_line_jobs(spark, sf0001, tmp_path):
+    roster = str(tmp_path / "roster")
+    A.person_roster(spark, sf0001).write.parquet(roster)
+    main([
+        "ages-avro", "--input", _topic(sf0001, "person_avro_topic"), "--registry", _topic(sf0001, "schema_registry"),
+        "--output", str(tmp_path / "ages"), "--quarantine", str(tmp_path / "q"), "--on-error", "null", "--as-of", "2025-02-28",
+    ])
+    assert _records(spark, str(tmp_path / "ages")).count() == P.ages_avro(spark, sf0001).count()
+    main([
+        "window-counts-stream", "--input", _topic(sf0001, "event_topic"), "--output", str(tmp_path / "updates"),
+        "--checkpoint", str(tmp_path / "chk"),
+    ])
+    from streamlens.streaming.windows import current_counts
+
+    assert sorted(current_counts(spark, str(tmp_path / "updates")).collect()) == sorted(W.window_counts(spark, sf0001).collect())
+    main([
+        "latency-stream", "--input-topic", _topic(sf0001, "person_json_topic"), "--output-topic", _topic(sf0001, "age_topic"),
+        "--sink", str(tmp_path / "lat"), "--checkpoint", str(tmp_path / "chk"),
+    ])
+    assert spark.read.parquet(str(tmp_path / "lat")).count() == spark.read.parquet(_topic(sf0001, "age_topic")).count()
+    main(["publish-persons", "--source", roster, "--topic", str(tmp_path / "pub")])
+    assert _records(spark, str(tmp_path / "pub")).count() == A.person_roster(spark, sf0001).count()
