@@ -74,3 +74,36 @@ def test_scan_without_a_writable_catalog(spark, monkeypatch):
     df = _data(spark, n=2000, seed=11)
     expected = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
     assert _same(position_in_group(df, ["g"], ["t", "id"], "p", slices=5), expected)
+
+
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=4, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 20), st.one_of(st.none(), st.integers(-50, 50))),
+        min_size=1,
+        max_size=80,
+    ),
+    st.integers(1, 6),
+)
+def test_scan_matches_plain_python(spark, rows, slices):
+    data = [(g, t, i, v) for i, (g, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, t int, id int, v long")
+    expected = {}
+    state = {}
+    for g, t, i, v in sorted(data, key=lambda r: (r[1], r[2])):
+        best, count = state.get(g, (None, 0))
+        if v is not None and (best is None or v > best):
+            best = v
+        state[g] = (best, count + 1)
+        expected[i] = state[g]
+    got = {
+        r.id: (r.m, r.p)
+        for r in position_in_group(
+            running_aggregate(df, ["g"], ["t", "id"], "v", "m", "max", True, slices=slices), ["g"], ["t", "id"], "p", slices=slices
+        ).collect()
+    }
+    assert got == expected
