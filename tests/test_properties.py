@@ -82,3 +82,16 @@ def test_results_ignore_session_zone(spark, sf001):
 def test_latency_gives_one_row_per_output(spark, data_root):
     base = os.path.join(data_root, "odd")
     assert L.processor_latency(spark, base).count() == L.age_outputs(spark, base).count()
+
+
+def test_scan_jobs_ignore_slice_count(spark, sf001):
+    jobs = [W.window_changelog, W.late_ticks, L.processor_latency]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(j(spark, sf001).collect()) for j in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
