@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,3 +55,62 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     first = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
     return first + np.arange(total)
+
+
+def merged(rows: DataFrame, combine: np.ufunc, dtype: str, fan_in: int = 32) -> np.ndarray | None:
+    """Combine the equally long vectors in the only, binary column of ``rows`` up a tree of tasks.
+
+    Vectors travel compressed. The driver gets one vector, or None if there are no rows.
+    """
+    name = rows.columns[0]
+
+    def combine_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for packed in batch.column(0):
+                vector = np.frombuffer(zlib.decompress(packed.as_py()), dtype)
+                total = vector if total is None else combine(total, vector)
+        if total is not None:
+            yield packed_rows(name, [total])
+
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // fan_in)
+        rows = rows.repartition(tasks).mapInArrow(combine_some, rows.schema)
+    last = rows.collect()
+    vectors = [np.frombuffer(zlib.decompress(bytes(r[0])), dtype) for r in last]
+    return reduce(combine, vectors) if vectors else None
+
+
+def packed_rows(name: str, vectors: list[np.ndarray]) -> pa.RecordBatch:
+    """Vectors as rows that ``merged`` can combine."""
+    return pa.RecordBatch.from_arrays([pa.array([zlib.compress(v.tobytes(), 1) for v in vectors], pa.binary())], names=[name])
+
+
+# Bits of the filters below: 4 MB, whatever the number of ids.
+FILTER_BITS = 25
+
+
+def filter_slots(ids: np.ndarray) -> np.ndarray:
+    """Each 64-bit id's place in a filter."""
+    return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A fixed-size filter that lets all ids in the only column of ``ids`` pass, and few others."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.zeros(2**FILTER_BITS, bool)
+        for batch in batches:
+            slots[filter_slots(batch.column(0).to_numpy(zero_copy_only=False))] = True
+        if slots.any():
+            yield packed_rows("slots", [np.packbits(slots)])
+
+    packed = merged(ids.mapInArrow(mark, "slots binary"), np.bitwise_or, "u1")
+    return np.zeros(2**FILTER_BITS // 8, np.uint8) if packed is None else packed
+
+
+def may_pass(packed: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids pass a filter."""
+    slots = filter_slots(ids)
+    return (packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
