@@ -118,15 +118,17 @@ def fit(docs: DataFrame, model: bytes) -> LanguageModel:
     return LanguageModel(counts, len(PieceTable(model).text))
 
 
-def identify(docs: DataFrame, languages: LanguageModel, model: bytes) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1, the language's share of the evidence).
+def identify(
+    docs: DataFrame, languages: LanguageModel, model: bytes, to: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """``docs`` with each text's language and its score (0 to 1, the language's share of the evidence).
 
     Texts that are null or hold no letter get "und" and score 0, as does every text when no
     language was learned. Evidence is tempered by the square root of the number of words, so
     long texts don't all score 1. Repeated rows and null ids are kept; columns named
-    ``lang_pred`` or ``score`` are replaced.
+    as in ``to`` are replaced.
     """
-    base = docs.drop("lang_pred", "score")
+    base = docs.drop(*to)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, names = PieceTable(model), np.array([*languages.languages, UNDETERMINED], object)
@@ -142,10 +144,10 @@ def identify(docs: DataFrame, languages: LanguageModel, model: bytes) -> DataFra
                 lettered = pc.match_substring_regex(text, r"\p{L}").to_numpy()
                 best = np.where(lettered, odds.argmax(1), len(names) - 1)
                 score = np.where(lettered, odds.max(1) / odds.sum(1), 0)
-            out = rows.append_column("lang_pred", pa.array(names[best], pa.string())).append_column("score", pa.array(score))
+            out = rows.append_column(to[0], pa.array(names[best], pa.string())).append_column(to[1], pa.array(score))
             yield from out.combine_chunks().to_batches()
 
-    schema = StructType([*base.schema.fields]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([*base.schema.fields]).add(to[0], "string").add(to[1], "double")
     return base.mapInArrow(predict, schema)
 
 
