@@ -24,7 +24,7 @@ from streamlens.llm.shingles import mix
 from streamlens.sources.tables import read_table
 
 # Text bytes that one vectorised step works on.
-STEP_BYTES = 1_000_000
+STEP_BYTES = 500_000
 # Low bits of a trigger's sort key that hold its position.
 PLACE = np.uint64(2**28 - 1)
 # Odd multipliers that join two hashes of 8, 16, 32, ... bytes.
@@ -121,6 +121,13 @@ def place_id(row: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(row.astype(np.uint64) + first.astype(np.uint64) * JOIN[2]).view(np.int64)
 
 
+def window_hashes(texts: list[bytes], length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes in each text, one text after another."""
+    starts = np.append(0, np.cumsum([len(t) for t in texts]))
+    blocks = block_hashes(np.frombuffer(b"".join(texts), np.uint8), power_below(length))
+    return string_hash(blocks, ranges(starts[:-1], np.diff(starts) - length + 1), length, length)
+
+
 def repeat_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
     """Repeated parts ``row, start, end`` of phrases that recur in part only.
 
@@ -163,11 +170,9 @@ def repeat_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
         texts = table["context"].to_pylist()
         if not texts:
             return
-        raw = np.frombuffer(b"".join(texts), np.uint8)
-        starts = np.append(0, np.cumsum([len(t) for t in texts]))
-        windows = np.diff(starts) - length + 1
-        at, owner = ranges(starts[:-1], windows), np.repeat(np.arange(len(texts)), windows)
-        hashes = string_hash(block_hashes(raw, power_below(length)), at, length, length)
+        windows = np.array([len(t) for t in texts]) - length + 1
+        at, owner = ranges(0 * windows, windows), np.repeat(np.arange(len(texts)), windows)
+        hashes = np.concatenate([window_hashes(texts[k : k + 1000], length) for k in range(0, len(texts), 1000)])
         suffix = np.argsort(hashes, kind="stable")
         same = hashes[suffix][1:] == hashes[suffix][:-1]
         repeated = np.zeros(len(hashes), bool)
@@ -179,7 +184,7 @@ def repeat_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
         who = who[new]
         begin = table["first"].to_numpy()[who]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(table["row"].to_numpy()[who]), pa.array(begin + low - starts[who]), pa.array(begin + high - starts[who] + length)],
+            [pa.array(table["row"].to_numpy()[who]), pa.array(begin + low), pa.array(begin + high + length)],
             names=["row", "start", "end"],
         )
 
