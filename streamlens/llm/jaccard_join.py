@@ -135,9 +135,16 @@ def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, perce
 
 
 def shared_lists(index: DataFrame) -> DataFrame:
-    """Entries ``key, node, n, sketch`` of the lists that more than one distinct set is in."""
-    keys = index.select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    """Entries ``key, node, n, sketch`` of the lists that more than one distinct set is in.
+
+    Near copies share most of their keys, so many lists have the same members; one of them is
+    kept. Members are compared by number, smallest, largest and a combined hash.
+    """
+    keys = index.select(F.explode("keys").alias("key"), "node", F.xxhash64("node", "doc_id").alias("member"))
+    members = keys.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor("member").alias("all"), F.count("*").alias("size")
+    )
+    shared = members.where("low != high").groupBy("low", "high", "all", "size").agg(F.min("key").alias("key"))
     passing = id_filter(shared.select("key"))
     columns = [c for c in index.columns if c not in ("doc_id", "keys")]
 
