@@ -73,6 +73,7 @@ def merged(rows: DataFrame, combine: np.ufunc, dtype: str, fan_in: int = 32) ->
         if total is not None:
             yield packed_rows(name, [total])
 
+    rows = checkpointed(rows)  # else counting the partitions would run the plan twice
     tasks = rows.rdd.getNumPartitions()
     while tasks > 1:
         tasks = -(-tasks // fan_in)

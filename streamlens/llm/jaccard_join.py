@@ -32,6 +32,8 @@ LIGHT = 64
 LIGHT_BYTES = 1024
 # Words of 64 bits in a set's parity sketch.
 SKETCH = 8
+# The same for the wider sketch that candidates must pass before whole sets are moved.
+WIDE = 64
 # Leaders that each list entry is compared with, by round, before the last round takes all.
 LEADERS = (1, 32)
 
@@ -97,6 +99,14 @@ def nodes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
+def parity(values: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """For each set and each of 64 * ``words`` slots, whether an odd number of shingles falls in it."""
+    n, width = len(starts) - 1, 64 * words
+    cell = np.repeat(np.arange(n), np.diff(starts)) * width + (values % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(cell, minlength=n * width) & 1
+    return np.packbits(odd.astype(bool).reshape(n, width), axis=1).view(np.int64)
+
+
 def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, percent: int) -> DataFrame:
     """Each document's set as ``node`` (its hash), size ``n``, parity sketch and index ``keys``."""
 
@@ -104,9 +114,7 @@ def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, perce
         for rows in text_slices(batches):
             values, starts = shingle_sets(rows["text"], size)
             sizes = np.diff(starts)
-            width = 64 * SKETCH
-            bits = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * width + (values % np.uint64(width)).astype(np.int64), minlength=len(sizes) * width)
-            sketch = np.packbits((bits & 1).astype(bool).reshape(-1, width), axis=1).view(np.int64)
+            sketch = parity(values, starts, SKETCH)
             keys = []
             for n, lo in zip(sizes, starts, strict=False):
                 own = []
@@ -135,7 +143,7 @@ def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, perce
 
 
 def shared_lists(index: DataFrame) -> DataFrame:
-    """Entries ``key, node, n, sketch`` of the lists that more than one distinct set is in.
+    """Entries ``key, node`` of the lists that more than one distinct set is in.
 
     Near copies share most of their keys, so many lists have the same members; one of them is
     kept. Members are compared by number, smallest, largest and a combined hash.
@@ -145,23 +153,34 @@ def shared_lists(index: DataFrame) -> DataFrame:
         F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor("member").alias("all"), F.count("*").alias("size")
     )
     shared = members.where("low != high").groupBy("low", "high", "all", "size").agg(F.min("key").alias("key"))
-    passing = id_filter(shared.select("key"))
-    columns = [c for c in index.columns if c not in ("doc_id", "keys")]
+    shared = checkpointed(shared.select("key"))
+    passing = id_filter(shared)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["keys"]
             key = lists.flatten().to_numpy(zero_copy_only=False)
             keep = may_pass(passing, key)
-            row = pa.array(pa.compute.list_parent_indices(lists).to_numpy(zero_copy_only=False)[keep])
-            yield pa.RecordBatch.from_arrays([pa.array(key[keep]), *[batch[c].take(row) for c in columns]], names=["key", *columns])
+            node = batch["node"].to_numpy()[pa.compute.list_parent_indices(lists).to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(node[keep])], names=["key", "node"])
+
+    found = index.select("node", "keys").mapInArrow(entries, "key long, node long").distinct()
+    return found.join(shared, "key", "left_semi")
+
 
-    schema = "key long, " + ", ".join(f"{c} long" for c in columns)
-    return index.select(*columns, "keys").mapInArrow(entries, schema).dropDuplicates(["key", "node"])
+def pack_set(values: np.ndarray) -> bytes:
+    """A set's shingles as the leading 40 bits of their hashes."""
+    return (values >> np.uint64(32)).astype("<u4").tobytes() + (values >> np.uint64(24)).astype("u1").tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    """The 40-bit hashes of a packed set."""
+    n = len(packed) // 5
+    return (np.frombuffer(packed, "<u4", n).astype(np.int64) << 8) | np.frombuffer(packed, "u1", n, 4 * n)
 
 
 def listed_sets(docs: DataFrame, index: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    """``node, values``: the whole shingle set of every node in ``lists``."""
+    """``node, n, wide, values``: size, wide sketch and the whole shingle set of every node in ``lists``."""
     owners = index.select("doc_id", "node").join(lists.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = id_filter(owners.select("doc_id").dropna())
 
@@ -172,30 +191,39 @@ def listed_sets(docs: DataFrame, index: DataFrame, lists: DataFrame, size: int)
             rows = rows.filter(pa.array(~known | may_pass(wanted, np.where(known, ids, 0).astype(np.int64))))
             if len(rows):
                 values, starts = shingle_sets(rows["text"], size)
-                packed = [values[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes(values, starts)), pa.array(packed, pa.binary())], names=["node", "values"])
+                packed = [pack_set(values[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
+                wide = [row.tobytes() for row in parity(values, starts, WIDE)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes(values, starts)), pa.array(np.diff(starts)), pa.array(wide, pa.binary()), pa.array(packed, pa.binary())],
+                    names=["node", "n", "wide", "values"],
+                )
 
-    return docs.mapInArrow(whole, "node long, values binary")
+    return docs.mapInArrow(whole, "node long, n long, wide binary, values binary")
 
 
-def candidates(lists: DataFrame, labels: DataFrame | None, leaders: int | None, turn: int, percent: int) -> DataFrame:
+def candidates(
+    lists: DataFrame, details: DataFrame, labels: DataFrame | None, leaders: int | None, turn: int, percent: int
+) -> DataFrame:
     """Node pairs ``a, b`` that share a list, may be similar and aren't linked yet.
 
     With ``leaders``, an entry meets only so many others of its list, and each node keeps its
     likeliest partner in each component; without, all pairs are returned.
     """
     if labels is None:
-        lists = lists.withColumn("group", F.col("node"))
+        details = details.withColumn("group", F.col("node"))
     else:
-        lists = lists.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        details = details.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        grouped = lists.join(details.select("node", "group"), "node")
+        unsettled = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        lists = checkpointed(lists.join(unsettled.select("key"), "key", "left_semi"))
+    full = lists.join(details, "node")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group")) & may_be_similar(percent)
     if leaders is None:
-        pairs = lists.alias("a").join(lists.alias("b"), apart & (F.col("a.node") < F.col("b.node")))
+        pairs = full.alias("a").join(full.alias("b"), apart & (F.col("a.node") < F.col("b.node")))
         return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     order = F.xxhash64("node", F.lit(turn))
     chosen = lists.groupBy("key", F.pmod(order, F.lit(leaders)).alias("part")).agg(F.min_by("node", order).alias("node"))
-    details = lists.drop("key").dropDuplicates(["node"])
-    pairs = lists.alias("a").join(chosen.join(details, "node").alias("b"), apart)
+    pairs = full.alias("a").join(chosen.join(details, "node").alias("b"), apart)
     pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.group").alias("group"), differing().alias("differ"))
     return pairs.groupBy("a", "group").agg(F.min_by("b", "differ").alias("b")).select("a", "b").distinct()
 
@@ -213,7 +241,20 @@ def may_be_similar(percent: int) -> Column:
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the node pairs ``a, b`` whose whole sets have at least ``percent`` similarity."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, WIDE) for c in ("x", "y"))
+            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            keep = (100 + percent) * differ <= (100 - percent) * batch["n"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    x = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("y"))
+    sketched = pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y")
+    pairs = checkpointed(sketched.mapInArrow(near, "a long, b long"))
     wanted = id_filter(pairs.select(F.explode(F.array("a", "b"))))
+    sets = sets.select("node", "values")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,8 +264,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([unpack_set(x.as_py()), unpack_set(y.as_py())])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
@@ -242,7 +282,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     A-Z equal a-z). Returns one row per row of ``docs``: ``doc_id, n_shingles, component_id``,
     the smallest ``doc_id`` that links reach. Texts that are null or without words have no
     shingles and no links. Repeated rows are kept; a null id is in its group but never names
-    it; other columns are ignored. Shingles are compared by 64-bit hashes.
+    it; other columns are ignored. Shingles are
+    indexed by 64-bit and compared by 40-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = shingle_counts(docs, size)
@@ -250,9 +291,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     index = checkpointed(indexed(docs, counts, boundary, size, percent))
     lists = checkpointed(shared_lists(index))
     sets = checkpointed(listed_sets(docs, index, lists, size))
+    listed = lists.select("node").distinct()
+    details = checkpointed(index.drop("doc_id", "keys").dropDuplicates(["node"]).join(listed, "node", "left_semi"))
     links, labels = None, None
     for turn, leaders in enumerate([*LEADERS, None]):
-        found = similar(candidates(lists, labels, leaders, turn, percent), sets, percent)
+        found = similar(candidates(lists, details, labels, leaders, turn, percent), sets, percent)
         links = checkpointed(found if links is None else links.unionByName(found))
         labels = components(links)
     group = F.coalesce("component", "node")

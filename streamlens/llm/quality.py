@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import WORD_SLICE_BYTES, checkpointed, text_bytes, text_slices
+from streamlens.llm.common import WORD_SLICE_BYTES, checkpointed, merged, packed_rows, text_bytes, text_slices
 from streamlens.llm.language import distinct_words, held_out
 from streamlens.sources.tables import read_table
 
@@ -99,27 +99,6 @@ class QualityModel:
         return np.clip((raw + 0.5) / 2 * BINS, 0, BINS - 1).astype(np.int64)
 
 
-def summed(rows: DataFrame, fan_in: int = 32) -> np.ndarray:
-    """Sum of the vectors in column ``sums`` (packed doubles), by fold, up a tree of tasks."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for fold, packed in zip(batch["fold"].to_pylist(), batch["sums"].to_pylist(), strict=True):
-                totals[fold] = totals.get(fold, 0) + np.frombuffer(packed)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*totals], pa.int32()), pa.array([v.tobytes() for v in totals.values()], pa.binary())], names=["fold", "sums"]
-        )
-
-    tasks = rows.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = -(-tasks // fan_in)
-        rows = rows.repartition(tasks).mapInArrow(add, rows.schema)
-    totals = {r["fold"]: np.frombuffer(bytes(r["sums"])) for r in rows.mapInArrow(add, rows.schema).collect()}
-    size = len(next(iter(totals.values()))) if totals else 0
-    return np.stack([totals.get(fold, np.zeros(size)) for fold in (0, 1)])
-
-
 def isotonic(n: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Rising share of good rows by score bin: pool neighbours that fall, carry over empty bins."""
     blocks: list[list[float]] = []
@@ -156,11 +135,9 @@ def fit(labelled: DataFrame) -> QualityModel:
             for k in (0, 1):
                 a = x[fold == k]
                 totals[k] += a.T @ np.column_stack([a, y[fold == k]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([0, 1], pa.int32()), pa.array([t.tobytes() for t in totals], pa.binary())], names=["fold", "sums"]
-        )
+        yield packed_rows("sums", [totals.ravel()])
 
-    sums = summed(labelled.mapInArrow(equations, "fold int, sums binary")).reshape(2, size, size + 1)
+    sums = merged(labelled.mapInArrow(equations, "sums binary"), np.add, "f8").reshape(2, size, size + 1)
     for k, total in enumerate([sums[1], sums[0], sums[0] + sums[1]]):  # a fold is scored by the other's fit
         rows = max(1.0, total[-1, -2])
         model.weights[k] = np.linalg.solve(total[:, :-1] + np.eye(size) * RIDGE * rows, total[:, -1])
@@ -172,9 +149,9 @@ def fit(labelled: DataFrame) -> QualityModel:
             for k in (0, 1):
                 at = model.bins(stats[fold == k], k)
                 counts += [np.bincount(at, minlength=BINS), np.bincount(at, y[fold == k], BINS)]
-        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["fold", "sums"])
+        yield packed_rows("counts", [counts.ravel()])
 
-    n, good = summed(labelled.mapInArrow(calibrate, "fold int, sums binary"))[0].reshape(2, BINS)
+    n, good = merged(labelled.mapInArrow(calibrate, "counts binary"), np.add, "f8").reshape(2, BINS)
     model.steps = isotonic(n, good)
     return model
 
