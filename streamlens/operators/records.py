@@ -52,7 +52,7 @@ def late_records(df: DataFrame, size_ms: int = TEN_SECONDS_MS) -> DataFrame:
     timestamp (max_before); revises_window tells whether that earlier record
     was already in a later window, so the record revises a window count.
     """
-    seen = with_max_before(df)
+    seen = with_max_before(df.select("partition", "offset", "timestamp"))
     late = seen.where(F.col("_ms") < F.col("max_before_ms"))
     return late.select(
         "partition",

@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Sequence
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,8 +76,8 @@ def stable_slices(df: DataFrame, sort_key: Sequence[Column], slices: int) -> Dat
     name = f"streamlens_scan_{uuid.uuid4().hex}"
     try:
         sliced.write.bucketBy(slices, _LABEL).option("path", path).saveAsTable(name)
-    except Exception:
-        # Without a writable catalog the slicing is still fixed by a
+    except AnalysisException:
+        # Raised before any task runs. Without a writable catalog the slicing is still fixed by a
         # checkpoint; the per-slice window then shuffles the rows once more.
         return sliced.checkpoint(eager=True)
     try:

@@ -91,6 +91,9 @@ def count_changelog(
     with many records is split over many tasks.
     """
     w = with_window_start(df, size_ms, ms)
+    if all(isinstance(c, str) for c in order_cols):
+        # The scan writes its rows, so payloads must not come along.
+        w = w.select(*dict.fromkeys([*keep, *order_cols, "window_start_ms"]))
     ranked = position_in_group(w, ["window_start_ms"], list(order_cols), "_position")
     return ranked.select(
         *keep,
@@ -123,7 +126,7 @@ def final_window_counts(
     all partitions has reached its end plus the grace period.
     Result: window_start_ms, records.
     """
-    seen = with_max_before(df)
+    seen = with_max_before(df.select("partition", "offset", "timestamp"))
     start = window_start_ms(F.col("_ms"), size_ms)
     close_at = start + F.lit(size_ms + grace_ms)
     kept = seen.where(F.col("max_before_ms").isNull() | (F.col("max_before_ms") < close_at))

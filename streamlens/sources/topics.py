@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from streamlens.functions import utf8_text
 from streamlens.schemas import ENVELOPE
+from streamlens.sources.sinks import path_exists
+
+
+# Partitions that appended records are spread over.
+TOPIC_PARTITIONS = 4
 
 
 def read_topic(
@@ -90,8 +95,10 @@ def to_records(
 def append_topic(df: DataFrame, path: str, format: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Append key/value records to a topic (batch).
 
-    Parquet topics keep the ``timestamp`` column as the record time. The Kafka
-    sink stamps records itself, so an event time travels in a header there.
+    Records of a Parquet topic get the folder's name as topic, a partition, an
+    offset above all offsets there (with gaps), and the current time where they
+    have none, so that readers can resume and order them. One job at a time may
+    append. The Kafka sink stamps records itself, so an event time travels in a header there.
     """
     options = dict(options or {})
     if format == "kafka":
@@ -108,4 +115,17 @@ def append_topic(df: DataFrame, path: str, format: str = "parquet", options: dic
             ).drop("timestamp")
         out.write.format("kafka").option("topic", path).options(**options).save()
         return
-    df.write.mode("append").format(format).options(**options).save(path)
+    spark, last = df.sparkSession, None
+    if path_exists(spark, path):
+        last = spark.read.schema(ENVELOPE).format(format).load(path).agg(F.max("offset")).first()[0]
+    name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+    now = F.current_timestamp()
+    records = df.select(
+        "key",
+        "value",
+        F.lit(name).alias("topic"),
+        F.pmod(F.spark_partition_id(), F.lit(TOPIC_PARTITIONS)).alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
+        (F.coalesce("timestamp", now) if "timestamp" in df.columns else now).alias("timestamp"),
+    )
+    records.write.mode("append").format(format).options(**options).save(path)

@@ -16,9 +16,9 @@ def _birth_ms(v):
         return v
     if not isinstance(v, str):
         return None
-    if re.fullmatch(r"[+-]?[0-9]{1,15}", v):
-        return int(v)
-    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?", v)
+    if re.fullmatch(r"[+-]?[0-9]+", v):
+        return int(v) if abs(int(v)) <= 9_223_372_036_854_775 else None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?", v)
     if m:
         y, mo, d, h, mi, s = map(int, m.groups()[:6])
         frac = m.group(7)
