@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from streamlens.sources.tables import shared_dir
 
 # Text bytes that one vectorised step works on; bounds a task's memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 # The same for steps that work on a slice's distinct words, which larger slices share more of.
-WORD_SLICE_BYTES = 32_000_000
+WORD_SLICE_BYTES = 12_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
