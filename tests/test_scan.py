@@ -64,12 +64,20 @@ def test_hot_copy_group_spreads_over_slices(spark):
 
 
 def test_scan_without_a_writable_catalog(spark, monkeypatch):
-    """If a bucketed table cannot be registered, the scan checkpoints instead and stays exact."""
+    """If the catalog refuses a bucketed table, the scan checkpoints instead and stays exact; other errors surface."""
+    import pytest
+    from pyspark.errors import AnalysisException
     from pyspark.sql.readwriter import DataFrameWriter
 
     def refuse(self, *args, **kwargs):
-        raise RuntimeError("catalog is read-only")
+        raise AnalysisException("catalog is read-only")
 
+    def fail(self, *args, **kwargs):
+        raise RuntimeError("disk is full")
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", fail)
+    with pytest.raises(RuntimeError, match="disk is full"):
+        position_in_group(_data(spark, n=10, seed=1), ["g"], ["t", "id"], "p", slices=2)
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
     df = _data(spark, n=2000, seed=11)
     expected = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
