@@ -120,8 +120,10 @@ def judge_urls(
             .drop("above", "merge")
         )
     impure = (F.sum("blocked") + 0.5) / (F.sum("labelled") + 1) >= purity
-    judged = tree.groupBy("host", "template").agg(impure.alias("reject"), F.collect_set("shape").alias("shapes"))
-    verdicts = judged.select("host", F.explode("shapes").alias("shape"), "reject", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"))
+    judged = tree.groupBy("host", "template").agg(impure.alias("reject"))
+    verdicts = tree.join(judged, ["host", "template"]).select(
+        "host", "shape", "reject", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template")
+    )
     return urls.join(broadcast_checked(verdicts), ["host", "shape"], "left").select(
         "page_id",
         "host",
