@@ -239,8 +239,20 @@ def may_be_similar(percent: int) -> Column:
     return (100 * n >= percent * m) & (100 * m >= percent * n) & ((100 + percent) * differing() <= (100 - percent) * (n + m))
 
 
+def paired(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``sets`` whose node is in the pairs ``a, b``, and few others, without a shuffle."""
+    wanted = id_filter(pairs.select(F.explode(F.array("a", "b"))))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_pass(wanted, batch["node"].to_numpy())))
+
+    return sets.mapInArrow(needed, sets.schema)
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the node pairs ``a, b`` whose whole sets have at least ``percent`` similarity."""
+    pairs = checkpointed(pairs)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,16 +261,10 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = (100 + percent) * differ <= (100 - percent) * batch["n"].to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    x = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("y"))
+    some = paired(sets.select("node", "n", "wide"), pairs)
+    x, y = some.toDF("a", "n_a", "x"), some.toDF("b", "n_b", "y")
     sketched = pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y")
     pairs = checkpointed(sketched.mapInArrow(near, "a long, b long"))
-    wanted = id_filter(pairs.select(F.explode(F.array("a", "b"))))
-    sets = sets.select("node", "values")
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_pass(wanted, batch["node"].to_numpy())))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,8 +276,8 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    some = sets.mapInArrow(needed, sets.schema)
-    x, y = some.withColumnsRenamed({"node": "a", "values": "x"}), some.withColumnsRenamed({"node": "b", "values": "y"})
+    some = paired(sets.select("node", "values"), pairs)
+    x, y = some.toDF("a", "x"), some.toDF("b", "y")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
