@@ -1,8 +1,8 @@
 """Command-line entry points: ``python -m streamlens <job> [options]``.
 
-Each job reads topics (Parquet folders with the record envelope, or Kafka
-topics with ``--format kafka``) and writes to a sink. Streams run until all
-available input is processed (``--trigger available``) or continuously.
+Each job reads topics (Parquet folders with the record envelope) and writes
+to a sink. Streams run until all available input is processed
+(``--trigger available``) or continuously.
 """
 
 from __future__ import annotations
@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("--input", required=True)
     w.add_argument("--output", required=True, help="folder of per-batch updates")
     w.add_argument("--checkpoint", required=True, help="checkpoint root; the job uses <root>/window_counts")
+    w.add_argument("--table", help="counts table that every batch is merged into")
     w.add_argument("--size", default="10 seconds")
     w.add_argument("--lateness", default="24 hours")
     w.add_argument("--trigger", default="available")
@@ -115,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
             args.size,
             args.lateness,
             _trigger(args.trigger),
+            table=args.table,
         )
         q.awaitTermination()
     elif args.job == "latency-stream":

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions import epoch_ms, floor_div, second_of_minute, utf8_text, window_start_ms
 from streamlens.operators.windows import TEN_SECONDS_MS, with_max_before
 
+# More than any offset, so that partition * OFFSETS + offset orders records by position.
+OFFSETS = Decimal(10**19)
+
 
 def retry_duplicates(df: DataFrame) -> DataFrame:
     """Groups of records sent more than once: equal key, value and timestamp per topic.
@@ -15,14 +20,19 @@ def retry_duplicates(df: DataFrame) -> DataFrame:
     One row per group of two or more copies: topic, partition and offset of
     the first copy (smallest partition, then offset) and ``copies``. Copies
     are counted with a combinable aggregate, so a huge copy group is merged
-    on the map side.
+    on the map side. Partition and offset are packed into one number, which
+    Spark aggregates by hashing; a struct would have it sort every payload.
     """
+    packed = F.col("partition").cast("decimal(10,0)") * F.lit(OFFSETS) + F.col("offset").cast("decimal(19,0)")
     groups = df.groupBy("topic", "key", "value", "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("partition", "offset")).alias("_first"),
+        F.min(packed).alias("_first"),
     )
     return groups.where(F.col("copies") >= 2).select(
-        "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), "copies"
+        "topic",
+        F.floor(F.col("_first") / F.lit(OFFSETS)).cast("int").alias("partition"),
+        (F.col("_first") % F.lit(OFFSETS)).cast("long").alias("offset"),
+        "copies",
     )
 
 

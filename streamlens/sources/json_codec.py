@@ -109,6 +109,11 @@ def decode_person_json(df: DataFrame, value: str = "value", keep: list[str] | No
 
 
 def _well_formed(text: str) -> Column:
-    """True when ``text`` is one well-formed JSON value (any kind)."""
-    t = F.col(text)
-    return F.try_parse_json(t).isNotNull() | (F.trim(t, F.lit(" \t\r\n")) == F.lit("null"))
+    """True when ``text`` is one well-formed JSON value (any kind) and nothing else.
+
+    The parser ignores text after a value, so the value is parsed inside an array and inside
+    an object; no text after it fits both.
+    """
+    in_array = F.concat(F.lit("["), F.col(text), F.lit("]"))
+    in_object = F.concat(F.lit('{"value":'), F.col(text), F.lit("}"))
+    return F.try_parse_json(in_array).isNotNull() & F.try_parse_json(in_object).isNotNull()

@@ -76,18 +76,29 @@ def unread_records(
     return with_commit.where(unread).drop("next_offset", "_start")
 
 
-def records_after_commits(records: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
+def records_after_commits(
+    records: DataFrame,
+    offsets: DataFrame,
+    group_id: str,
+    topic: str,
+    start_without_commit: Mapping[str, str] = START_WITHOUT_COMMIT,
+    default_start: str = "earliest",
+) -> DataFrame:
     """Records of one topic that one group has not processed, for a scheduled run.
 
-    Per partition, records at or after the latest committed ``next_offset``;
-    every record of a partition the group never committed.
+    Per partition, records at or after the latest committed ``next_offset``. On a partition
+    the group never committed, every record when the group starts at ``earliest``, else none.
+    The group's positions, one a partition, are read first and become literals of the filter,
+    so the scan skips files and row groups that the group has processed.
     """
-    commits = latest_commits(
-        offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-    ).select("partition", "next_offset")
-    joined = records.join(broadcast_checked(commits), "partition", "left")
-    keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    return joined.where(keep).drop("next_offset")
+    own = latest_commits(offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic)))
+    positions = [(r.partition, r.next_offset) for r in own.select("partition", "next_offset").collect()]
+    unread = F.lit(False)
+    if start_without_commit.get(group_id, default_start) == "earliest":
+        unread = F.col("partition").isNull() | ~F.col("partition").isin([p for p, _ in positions])
+    for partition, next_offset in positions:
+        unread = unread | ((F.col("partition") == partition) & (F.col("offset") >= next_offset))
+    return records.where(unread)
 
 
 def partition_ends(records: DataFrame) -> DataFrame:

@@ -73,8 +73,9 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
     exists = path_exists(spark, table)
     if exists:
         current = spark.read.parquet(table)
-        touched = fresh.select("day").distinct()
-        current = current.join(F.broadcast(touched), "day", "left_semi").select(*fresh.columns)
+        # Literal days let Spark skip the table's other folders.
+        touched = [r.day for r in fresh.select("day").distinct().collect()]
+        current = current.where(F.col("day").isin(touched)).select(*fresh.columns)
         merged = current.unionByName(fresh)
     else:
         merged = fresh

@@ -68,11 +68,11 @@ def decode(value):
     if not stripped:
         return "malformed", None
     try:
-        obj, _ = json.JSONDecoder().raw_decode(stripped)
+        obj, end = json.JSONDecoder().raw_decode(stripped)
     except ValueError:
         return "malformed", None
     if not isinstance(obj, dict):
-        return "not_object", None
+        return "malformed" if stripped[end:].strip(" \t\r\n") else "not_object", None
     if any(k not in FIELDS for k in obj):
         return "unknown_field", None
     if obj.get("birthDate") is None:
