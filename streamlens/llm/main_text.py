@@ -1,9 +1,9 @@
 """Main text of web pages: site templates found by counting element subtrees per host.
 
-Every element outside a page's article is hashed as a whole. A subtree found on many pages
-of its host belongs to the site's template and is deleted; so are elements whose tag or class
-says that they are no content. What an ``article`` or ``main`` element holds is never judged
-by its count, as copied articles recur too.
+Every element beside a page's article is hashed as a whole. A subtree found on many different
+pages of its host belongs to the site's template and is deleted; so are elements whose tag or
+class says that they are no content. An ``article`` or ``main`` element, what it holds and what
+is around it are never judged by their count, as copied articles recur too.
 """
 
 from __future__ import annotations
@@ -82,8 +82,13 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
 
 
 def judge(page: str, elements: list[Element], template: set[int]) -> tuple[dict[Element, str], list[int]]:
-    """Each element's part in the page ("drop", "article" or "body"), and the hashes of those outside an article."""
-    part, hashes = {}, []
+    """Each element's part in the page ("drop", "article" or "body"), and the hashes of those beside an article."""
+    part, hashes, around = {}, [], set()
+    for e in elements:
+        above = e.parent if e.tag in ("article", "main") else None
+        while above and above not in around:
+            around.add(above)
+            above = above.parent
     for e in elements:
         above = part[e.parent] if e.parent else "body"
         if above == "drop" or e.tag in NO_CONTENT or e.tag == "header" and above != "article" or NO_CONTENT_WORDS.search(e.attributes):
@@ -92,7 +97,7 @@ def judge(page: str, elements: list[Element], template: set[int]) -> tuple[dict[
             part[e] = "article"
         else:
             part[e] = "body"
-            if e.parent:
+            if e not in around and e.parent:
                 hashes.append(xxhash.xxh64_intdigest(page[e.start : e.end]) - 2**63)
                 if hashes[-1] in template:
                     part[e] = "drop"
@@ -112,7 +117,7 @@ def extract(pages: DataFrame, min_pages: int = 5, share: float = 0.1) -> DataFra
     """``page_id, url, text`` for every row of ``pages``.
 
     A subtree belongs to the template of its host when at least ``min_pages`` pages and a
-    ``share`` of the host's pages have it. Null html gives an empty text; null URLs form one
+    ``share`` of the host's pages have it; pages with equal html count once. Null html gives an empty text; null URLs form one
     host. Repeated rows are kept, other columns ignored. A host's template has at most
     1 / ``share`` times the elements of its mean page.
     """
@@ -121,15 +126,19 @@ def extract(pages: DataFrame, min_pages: int = 5, share: float = 0.1) -> DataFra
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes = [], []
+            hosts, hashes, copies = [], [], []
             for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 found = {0, *judge(page or "", parse(page or "")[0], set())[1]}
                 hosts += [name] * len(found)
                 hashes += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["host", "hash"])
+                copies += [xxhash.xxh64_intdigest(page or "") - 2**63] * len(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(copies, pa.int64())], names=["host", "hash", "page"]
+            )
 
     # Hash 0 stands for the page itself, so its count is the number of pages.
-    counts = pages.select("host", "html").mapInArrow(subtrees, "host string, hash long").groupBy("host", "hash").count()
+    found = pages.select("host", "html").mapInArrow(subtrees, "host string, hash long, page long").distinct()
+    counts = found.groupBy("host", "hash").count()
     often = counts.where(F.col("count") >= min_pages)
     totals = often.where("hash = 0").select("host", F.col("count").alias("pages"))
     templates = (

@@ -201,6 +201,15 @@ def test_main_text_drops_what_is_no_article(spark):
     assert got[50] == "" and got[51] == "A\nb c"
 
 
+def test_main_text_keeps_copied_pages(spark):
+    pages = ["<html><body><div><article><p>same news</p></article></div></body></html>", "<html><body><p>same note</p></body></html>"]
+    rows = [(n, f"http://h{n % 2}.example/{n}", pages[n % 2]) for n in range(20)]
+    # One article in changing surroundings.
+    rows += [(n, f"http://h2.example/{n}", f"<html><body><div>{n}</div><div>{pages[0]}</div></body></html>") for n in range(20, 30)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: "same note" if n < 20 and n % 2 else "same news" for n in range(30)}
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, docs, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     left = docs.drop("source").withColumnRenamed("row", "source")
