@@ -7,6 +7,8 @@ dictionary; most of it is settled at once: a phrase that recurs with all its win
 repeated text, one whose text after the trigger is unique has no repeated window. Only
 dictionary phrases that share what follows the trigger but differ elsewhere, the ends of
 repeats, are brought together and their suffixes put in order to find where the repeat ends.
+Where very many phrases share it, their windows are counted one by one instead, so that no task
+holds all places of a common passage.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from streamlens.sources.tables import read_table
 STEP_BYTES = 500_000
 # Low bits of a trigger's sort key that hold its position.
 PLACE = np.uint64(2**28 - 1)
+# Dictionary phrases with the same text after the trigger that one task may compare.
+TOGETHER = 1000
 # Odd multipliers that join two hashes of 8, 16, 32, ... bytes.
 JOIN = np.random.default_rng(20240315).integers(0, 2**64, 32, np.uint64) | np.uint64(1)
 
@@ -121,6 +125,16 @@ def place_id(row: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(row.astype(np.uint64) + first.astype(np.uint64) * JOIN[2]).view(np.int64)
 
 
+def place_filter(entries: DataFrame) -> np.ndarray:
+    """A filter that lets the places ``row, first`` of ``entries`` pass."""
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(place_id(batch["row"].to_numpy(), batch["first"].to_numpy()))], names=["id"])
+
+    return id_filter(entries.select("row", "first").mapInArrow(ids, "id long"))
+
+
 def window_hashes(texts: list[bytes], length: int) -> np.ndarray:
     """Hashes of all strings of ``length`` bytes in each text, one text after another."""
     starts = np.append(0, np.cumsum([len(t) for t in texts]))
@@ -133,12 +147,7 @@ def repeat_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
 
     ``entries`` holds one place ``row, first, after`` for each dictionary phrase in question.
     """
-
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(place_id(batch["row"].to_numpy(), batch["first"].to_numpy()))], names=["id"])
-
-    wanted = id_filter(entries.select("row", "first").mapInArrow(ids, "id long"))
+    wanted = place_filter(entries)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=STEP_BYTES):
@@ -193,6 +202,39 @@ def repeat_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
     return ordered.select("row", "first", "after", "context").mapInArrow(order, "row long, start long, end long")
 
 
+def common_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
+    """The same as ``repeat_ends`` for phrases that share what follows the trigger with very many others."""
+    wanted = place_filter(entries)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, limit=STEP_BYTES):
+            raw, starts = text_bytes(rows["text"])
+            _, first, last, blocks = phrases(raw, starts, length)
+            doc = np.searchsorted(starts, first, side="right") - 1
+            row, begin = rows["row"].to_numpy()[doc], (first - starts[doc]).astype(np.int64)
+            # Others that pass the filter do no harm: a window that recurs there is a repeat too.
+            keep = may_pass(wanted, place_id(row, begin))
+            if keep.any():
+                sizes = (last - first + 1)[keep]
+                hashes = string_hash(blocks, ranges(first[keep], sizes), length, length).view(np.int64)
+                offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[keep]), pa.array(begin[keep]), pa.ListArray.from_arrays(offsets, pa.array(hashes))],
+                    names=["row", "first", "hashes"],
+                )
+
+    places = checkpointed(docs.mapInArrow(windows, "row long, first long, hashes array<long>"))
+    each = places.select("row", "first", F.posexplode("hashes").alias("at", "hash"))
+    repeated = checkpointed(each.groupBy("hash").count().where("count > 1"))
+    often = F.broadcast(repeated.where(F.col("count") > TOGETHER).select("hash"))
+    seldom = repeated.where(F.col("count") <= TOGETHER).select("hash")
+    others = passing(each.join(often, "hash", "left_anti"), "hash", id_filter(seldom))
+    hits = each.join(often, "hash", "left_semi").unionByName(others.join(seldom, "hash", "left_semi"))
+    return hits.groupBy("row", "first").agg(F.min("at").alias("low"), F.max("at").alias("high")).select(
+        "row", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Parts ``row, start, end`` of texts that windows occurring more than once cover; they may overlap."""
     every = checkpointed(parsed(docs, length))
@@ -201,11 +243,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     entries = some.groupBy("after", "whole").agg(
         F.count("*").alias("n"), F.min_by("row", F.xxhash64("row", "first")).alias("row"), F.min_by("first", F.xxhash64("row", "first")).alias("first")
     )
-    settled = some.join(entries.where("n > 1").select("after", "whole"), ["after", "whole"])
+    entries, phrase = checkpointed(entries), ["after", "whole"]
+    often = F.broadcast(entries.where(F.col("n") > TOGETHER).select(*phrase))
+    seldom = entries.where((F.col("n") > 1) & (F.col("n") <= TOGETHER)).select(*phrase)
+    settled = some.join(often, phrase, "left_semi").unionByName(some.join(often, phrase, "left_anti").join(seldom, phrase, "left_semi"))
     settled = settled.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     open_ = entries.groupBy("after").agg(F.count("*").alias("phrases"), F.min("n").alias("least")).where("phrases > 1 AND least = 1")
-    ends = repeat_ends(docs, checkpointed(entries.join(open_, "after").select("row", "first", "after")), length)
-    return settled.unionByName(ends)
+    open_ = checkpointed(open_)
+    crowded = F.broadcast(open_.where(F.col("phrases") > TOGETHER).select("after"))
+    few = entries.join(crowded, "after", "left_anti").join(open_.select("after"), "after", "left_semi")
+    spans = settled.unionByName(repeat_ends(docs, checkpointed(few.select("row", "first", "after")), length))
+    many = entries.join(crowded, "after", "left_semi")
+    return spans if many.isEmpty() else spans.unionByName(common_ends(docs, many, length))
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -4,10 +4,12 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.llm import (
     exact_dedup,
@@ -105,6 +107,27 @@ def test_repeats_equal_a_count_of_all_strings(docs, none, texts, length):
     assert repeats.without_repeats(none, length).count() == 0
 
 
+def test_places_of_a_common_passage_are_spread_over_tasks(spark):
+    rng, n = np.random.default_rng(5), 1500
+    passage = rng.bytes(100).hex()
+    rows = [(i, rng.bytes(60).hex() + " " + passage + " " + rng.bytes(60).hex()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "row long, text string").repartition(4).cache()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = repeats.repeated_spans(docs, 64).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    seen = Counter(t[k : k + 64] for _, t in rows for k in range(len(t) - 63))
+    want = {i: [k for k in range(len(t) - 63) if seen[t[k : k + 64]] > 1] for i, t in rows}
+    got = {i: [] for i in want}
+    for s in spans:
+        got[s.row] += [s.start, s.end]
+    assert {i: (min(g), max(g)) for i, g in got.items()} == {i: (w[0], w[-1] + 64) for i, w in want.items()}
+    # Every copy ends in other text, after the same last words.
+    ends = [s.task for s in spans if s.end >= 322]
+    assert len(ends) >= n and max(ends.count(t) for t in set(ends)) < n / 2
+
+
 @pytest.mark.parametrize("targets", [None, {"s0": 3.0, "s1": 1.0}])
 def test_packed_pieces_cover_every_token_once(docs, none, texts, targets):
     from tokenizers import Tokenizer
