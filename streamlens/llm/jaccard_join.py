@@ -146,11 +146,14 @@ def shared_lists(index: DataFrame) -> DataFrame:
     """Entries ``key, node`` of the lists that more than one distinct set is in.
 
     Near copies share most of their keys, so many lists have the same members; one of them is
-    kept. Members are compared by number, smallest, largest and a combined hash.
+    kept. Members are compared by number, smallest, largest and the sum of their hashes, in which
+    repeated rows don't cancel out.
     """
     keys = index.select(F.explode("keys").alias("key"), "node", F.xxhash64("node", "doc_id").alias("member"))
+    # Halves of the hashes, as a sum of whole ones can overflow.
+    halves = F.struct(F.sum(F.col("member").bitwiseAND(F.lit(2**32 - 1))).alias("lower"), F.sum(F.shiftright("member", 32)).alias("upper"))
     members = keys.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor("member").alias("all"), F.count("*").alias("size")
+        F.min("node").alias("low"), F.max("node").alias("high"), halves.alias("all"), F.count("*").alias("size")
     )
     shared = members.where("low != high").groupBy("low", "high", "all", "size").agg(F.min("key").alias("key"))
     shared = checkpointed(shared.select("key"))

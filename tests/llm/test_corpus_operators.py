@@ -87,6 +87,13 @@ def test_similar_groups_equal_all_pairs(docs, none, texts, size, percent):
     assert jaccard_join.similar_groups(none, size, percent).count() == 0
 
 
+def test_lists_of_repeated_rows_stay_apart(spark):
+    # Two lists with the same ends and another member between them; every row occurs twice.
+    rows = [(1, 1, [10, 20]), (2, 2, [10]), (3, 3, [20]), (9, 9, [10, 20])] * 2
+    lists = jaccard_join.shared_lists(spark.createDataFrame(rows, "doc_id long, node long, keys array<long>")).collect()
+    assert ordered(lists) == [(10, 1), (10, 2), (10, 9), (20, 1), (20, 3), (20, 9)]
+
+
 @pytest.mark.parametrize("length", [64, 400])
 def test_repeats_equal_a_count_of_all_strings(docs, none, texts, length):
     raw, seen = [(t or "").encode() for _, t in texts], {}
