@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of whole text columns with a batched Viterbi search.
 
-A text's distinct words are encoded once. Words of equal length advance together, one
+A text's distinct words are encoded once, each with all spaces before it, as no piece has a
+space after another character. Words of equal length advance together, one
 character at a time: substring hashes probe the sorted piece keys, and a vectorised maximum
 over the pieces that end at that character stores each word's back-pointer.
 """
@@ -88,10 +89,12 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "piece_i
         table = PieceTable(model)
         for rows in text_slices(batches, text, WORD_SLICE_BYTES):
             column = pa.concat_arrays(rows[text].chunks).cast(pa.large_string())
-            lists = pc.split_pattern(pc.fill_null(column, ""), " ")
-            coded = lists.flatten().dictionary_encode()
             mark, glue = pa.scalar(SPACE, pa.large_string()), pa.scalar("", pa.large_string())
-            flat, counts = encode_words(pc.binary_join_element_wise(mark, coded.dictionary, glue), table)
+            marked = pc.binary_join_element_wise(mark, pc.replace_substring(pc.fill_null(column, ""), " ", SPACE), glue)
+            # No space is left in the text, so one can show where a word ends.
+            lists = pc.split_pattern(pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", rf"\1 {SPACE}"), " ")
+            coded = lists.flatten().dictionary_encode()
+            flat, counts = encode_words(coded.dictionary, table)
             word = coded.indices.to_numpy(zero_copy_only=False)
             filled = pc.greater(pc.binary_length(column), 0).fill_null(False).to_numpy(zero_copy_only=False)
             row = pc.list_parent_indices(lists).to_numpy()

@@ -169,6 +169,11 @@ def test_pieces_restore_texts_and_equal_the_library(docs, none, texts):
     for r in got:
         if r.doc_id is not None and r.doc_id < 60:
             assert r.piece_ids == library.encode(text[r.doc_id])
+    spaced = ["if a:\n    return b", "def f(x):\n        y  =  x\n   return   y", "  two before", "two after  ", "a   |  b\t  c", " ", "   ", "\n  \n"]
+    rows = subwords.encode(docs.sparkSession.createDataFrame([*enumerate(spaced)], "doc_id long, text string"), read_model())
+    assert {r.doc_id: r.piece_ids for r in rows.collect()} == {i: library.encode(t) for i, t in enumerate(spaced)}
+    back = subwords.decode(rows, read_model()).collect()
+    assert {r.doc_id: r.text for r in back} == dict(enumerate(spaced))
     assert subwords.encode(none, read_model()).count() == 0
 
 
