@@ -40,6 +40,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     index = checkpointed(kept.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     segments = max(1, min(16, round(BITS / max(4.0, log2(max(2, index.count()))))))
     width = ceil(BITS / segments)
+    segments = ceil(BITS / width)
 
     def part(code: Column | str, j: Column) -> Column:
         moved = F.call_function("shiftrightunsigned", F.col(code) if isinstance(code, str) else code, (j * width).cast("int"))

@@ -207,6 +207,16 @@ def test_nearest_codes_equal_a_full_scan(spark):
     assert hamming_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_code_with_bits_in_all_segments(spark):
+    rng = np.random.default_rng(7)
+    far = [c for c in (int(c) for c in rng.integers(0, 2**62, 200)) if c.bit_count() > 20][:117]
+    # 16 bits, two in each byte, and 17 bits with none in the last byte.
+    codes = [0, 0x0303030303030303, 0x0707070303030300, *far]
+    table = spark.createDataFrame([*enumerate(codes)], "id long, code long")
+    got = hamming_search.nearest(table, table.where("id = 0"), k=1).collect()
+    assert [(r.id, r.distance) for r in got] == [(1, 16)]
+
+
 def test_url_rules_equal_sql(spark, data_root):
     for folder in ("odd", "sf0.01"):
         base = os.path.join(data_root, folder)
