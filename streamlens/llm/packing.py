@@ -10,50 +10,31 @@ running the windows before it, and deficits carry across partitions for free.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.byte_bpe import ByteBpe, read_tokenizer
 from streamlens.llm.common import text_slices
 from streamlens.sources.tables import broadcast_checked, fresh_dir, read_table
 
-# How byte-level BPE splits text before merging; part of the public vocabulary's definition.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 TOKENS = "part int, queue string, part_start long, doc_id long, n_tokens long, ids binary"
 PIECES = "doc_id long, queue string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer stored in the text of a ``tokenizers`` JSON file.
-
-    Ids equal those of the ``tokenizers`` library; this encoder is about four times faster.
-    """
-    spec = json.loads(tokenizer_json)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-
 def tokenised(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Token ids per document, with each document's place in its task's part of the source queue."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_byte_bpe(tokenizer_json)
+        encoder = ByteBpe(tokenizer_json)
         part, given = TaskContext.get().partitionId(), {}
         for rows in text_slices(batches):
             ids = [
-                np.array([*encoder.encode(t or "", allowed_special="all"), end_id], "<u4").tobytes()
+                np.array([*encoder.encode(t or ""), end_id], "<u4").tobytes()
                 for t in rows["text"].to_pylist()
             ]
             sizes, starts = [len(x) // 4 for x in ids], []
@@ -185,12 +166,6 @@ def pack(
     return placed.select("queue", (F.col("queue_start") + F.col("part_start")).alias("first"), "doc_id", "n_tokens", "ids").mapInArrow(cut, PIECES)
 
 
-def read_tokenizer(folder: str | None = None) -> str:
-    """Text of the byte-level BPE tokenizer file in ``folder`` (default: ``TOKENIZER_DIR``)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return f.read()
-
-
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     return piece_digests(pack(read_table(spark, base, "documents"), read_tokenizer()))
