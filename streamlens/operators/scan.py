@@ -2,30 +2,25 @@
 
 A window function partitioned by a group key sends each group to one task, so
 a group holding a third of all rows would be handled by a single core. The
-scan here instead range-partitions the rows on (group, order) into a fixed
-number of slices; range bounds come from sampling the sort key, so a hot group
-is cut across many slices. Each slice computes its local running aggregate per
-group, and the first group of each slice (the only one that can continue from
-earlier slices) receives a carry: the aggregate of that group's rows in the
-earlier slices. There is at most one carry per slice, so the carries are
-broadcast.
-
-The sliced rows are written once, as a table bucketed by slice in the shared
-checkpoint folder. That fixes the slicing for every consumer (a second
-evaluation of a range partitioning may sample different bounds), survives the
-loss of any executor, and tells Spark that the rows are already clustered by
-slice, so the per-slice window and the per-slice summaries need no further
-shuffle. Supported aggregates are associative: ``max``, ``min`` and ``sum``.
+scan here first range-partitions the rows on (group, order) into slices; range
+bounds come from sampling the sort key, so a hot group is cut across many
+slices. An ordinary window then aggregates each group within its slice, and
+what a group had in earlier slices is its carry. Only the first and the last
+group of a slice can cross its border, so carries are computed for those alone
+and broadcast: there is at most one per slice.
+
+The slices are checkpointed, as a second evaluation of a range partitioning may
+sample different bounds. Spark removes checkpoints that are no longer used if
+``spark.cleaner.referenceTracking.cleanCheckpoints`` is set. Supported
+aggregates are associative: ``max``, ``min`` and ``sum``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.sources.tables import fresh_dir, shared_dir
@@ -34,7 +29,6 @@ _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 _COMBINE = {"max": F.greatest, "min": F.least}
 
 _SLICE = "_scan_slice"
-_LABEL = "_scan_label"
 
 
 def default_slices(df: DataFrame) -> int:
@@ -42,50 +36,14 @@ def default_slices(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@lru_cache(maxsize=64)
-def _labels_for(n: int, spark_id: int) -> tuple[int, ...]:
-    """Small integers whose hash bucket among ``n`` buckets is 0, 1, ..., n-1."""
-    spark = SparkSession.getActiveSession()
-    candidates = spark.range(0, 64 * n).select(
-        F.col("id").cast("int").alias("label"), F.pmod(F.hash(F.col("id").cast("int")), F.lit(n)).alias("bucket")
-    )
-    found = {r.bucket: r.label for r in candidates.groupBy("bucket").agg(F.min("label").alias("label")).collect()}
-    if len(found) < n:
-        raise RuntimeError(f"could not find a label for every one of {n} buckets")
-    return tuple(found[i] for i in range(n))
-
-
 def stable_slices(df: DataFrame, sort_key: Sequence[Column], slices: int) -> DataFrame:
-    """Range-partition ``df`` on ``sort_key`` into ``slices``, fixed and clustered by slice.
+    """``df`` range-partitioned on ``sort_key``, with each row's slice (``_scan_slice``) fixed by a checkpoint."""
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(slices, *sort_key).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
-    Adds ``_scan_slice`` (0 to slices-1, in sort order) and ``_scan_label``.
-    The rows are written to the shared folder as a table bucketed on the label,
-    whose values are chosen so that bucket i holds exactly slice i. The
-    catalog entry is dropped as soon as the result is resolved; the data stays.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    labels = _labels_for(slices, id(spark))
-    label = F.element_at(F.array(*[F.lit(v) for v in labels]), F.spark_partition_id() + 1)
-    sliced = (
-        df.repartitionByRange(slices, *sort_key)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumn(_LABEL, label)
-    )
-    path = fresh_dir(spark, "scan-slices")
-    name = f"streamlens_scan_{uuid.uuid4().hex}"
-    try:
-        sliced.write.bucketBy(slices, _LABEL).option("path", path).saveAsTable(name)
-    except AnalysisException:
-        # Raised before any task runs. Without a writable catalog the slicing is still fixed by a
-        # checkpoint; the per-slice window then shuffles the rows once more.
-        return sliced.checkpoint(eager=True)
-    try:
-        table = spark.table(name)
-        _ = table.schema
-        return table
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def _same_group(groups: Sequence[str], names: dict[str, str]) -> Column:
+    return reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(names[g])) for g in groups], F.lit(True))
 
 
 def running_aggregate(
@@ -100,51 +58,40 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over the rows of the same group up to this row.
 
-    Rows are ordered by ``order_cols`` within each group of ``group_cols``.
-    ``inclusive=False`` leaves the current row out (earlier rows only). Order
-    columns should make the order total; ties fall into either order. The
-    result equals a window function
+    Rows are ordered by ``order_cols`` within each group of ``group_cols``; without
+    groups all rows form one. ``inclusive=False`` leaves the current row out (earlier
+    rows only). Order columns should make the order total; ties fall into either order.
+    The result equals a window function
     ``agg(value) OVER (PARTITION BY group ORDER BY order ROWS UNBOUNDED PRECEDING)``.
     """
     if agg not in _AGGS:
         raise ValueError(f"unsupported aggregate {agg!r}")
-    fn = _AGGS[agg]
-    n = slices or default_slices(df)
-    group_cols = list(group_cols)
+    fn, groups = _AGGS[agg], list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-
-    table = stable_slices(df, [*[F.col(g) for g in group_cols], *order], n)
+    table = stable_slices(df, [*[F.col(g) for g in groups], *order], slices or default_slices(df))
     frame_end = Window.currentRow if inclusive else -1
-    local_window = (
-        Window.partitionBy(_LABEL, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    local = table.withColumn("_scan_local", fn(value).over(local_window))
-
-    # Aggregate of each (slice, group) segment, then of the same group's earlier segments.
-    segments = table.groupBy(_LABEL, _SLICE, *group_cols).agg(fn(value).alias("_scan_seg"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry_names = {g: f"_scan_carry_key{i}" for i, g in enumerate(group_cols)}
-    carries = (
-        segments.withColumn("_scan_carry", fn("_scan_seg").over(earlier))
-        .where(F.col("_scan_carry").isNotNull())
-        .select(
-            F.col(_SLICE).alias("_scan_carry_slice"),
-            *[F.col(g).alias(carry_names[g]) for g in group_cols],
-            "_scan_carry",
-        )
-    )
-    # Only the first group of a slice can continue from earlier slices: at most one carry per slice.
-    cond = [F.col(_SLICE) == F.col("_scan_carry_slice")] + [
-        F.col(g).eqNullSafe(F.col(carry_names[g])) for g in group_cols
-    ]
-    joined = local.join(F.broadcast(carries), cond, "left")
+    own_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = table.withColumn("_scan_local", fn(value).over(own_slice))
+
+    names = {g: f"_scan_group{i}" for i, g in enumerate(groups)}
+    at_border = table
+    if groups:
+        group = F.struct(*[F.col(g).alias(names[g]) for g in groups])
+        ends = table.groupBy(_SLICE).agg(F.min(group).alias("first"), F.max(group).alias("last"))
+        crossing = ends.select(F.explode(F.array("first", "last")).alias("g")).select("g.*").distinct()
+        at_border = table.join(F.broadcast(crossing), _same_group(groups, names), "left_semi")
+    segments = at_border.groupBy(_SLICE, *groups).agg(fn(value).alias("_scan_segment"))
+    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = segments.withColumn("_scan_carry", fn("_scan_segment").over(earlier)).where("_scan_carry IS NOT NULL")
+    carries = carries.select(F.col(_SLICE).alias("_scan_at"), *[F.col(g).alias(n) for g, n in names.items()], "_scan_carry")
+
+    joined = local.join(F.broadcast(carries), (F.col(_SLICE) == F.col("_scan_at")) & _same_group(groups, names), "left")
     if agg == "sum":
         total = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0))
-        combined = F.when(F.col("_scan_carry").isNull() & F.col("_scan_local").isNull(), F.lit(None)).otherwise(total)
+        combined = F.when(F.col("_scan_carry").isNotNull() | F.col("_scan_local").isNotNull(), total)
     else:
         combined = _COMBINE[agg](F.col("_scan_carry"), F.col("_scan_local"))
-    result = joined.withColumn(out, combined)
-    return result.drop(_SLICE, _LABEL, "_scan_local", "_scan_carry", "_scan_carry_slice", *carry_names.values())
+    return joined.withColumn(out, combined).drop(_SLICE, "_scan_local", "_scan_carry", "_scan_at", *names.values())
 
 
 def position_in_group(
@@ -162,3 +109,26 @@ def position_in_group(
     ones = df.withColumn("_scan_one", F.lit(1).cast("long"))
     res = running_aggregate(ones, group_cols, order_cols, "_scan_one", out, "sum", True, slices)
     return res.drop("_scan_one")
+
+
+def ordered_parts(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` written in order to the shared folder, and where each task's part of a group begins.
+
+    For numbering wide rows of few groups: they are shuffled once and need no window. Rows get
+    an ascending number ``at`` and their ``part``. The second table holds ``group, part, first``
+    (its least ``at``), ``before`` (rows of the group in earlier parts) and ``size`` (in all),
+    so a row's place in its group is ``before + at - first``. It has at most one row for each
+    group and task.
+    """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "ordered")
+    columns = [group, *order, "_row"]
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    sliced = numbered.repartitionByRange(*columns).sortWithinPartitions(*columns).drop("_row")
+    sliced.withColumn("at", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("part", F.shiftright("at", 33))
+    parts = stored.groupBy(group, "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    same = Window.partitionBy(group)
+    earlier = same.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    starts = parts.select(group, "part", "first", before.alias("before"), F.sum("n").over(same).alias("size"))
+    return stored, starts.checkpoint(eager=True)

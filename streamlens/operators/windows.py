@@ -112,24 +112,54 @@ def with_max_before(df: DataFrame, out: str = "max_before_ms") -> DataFrame:
     return running_aggregate(with_ms, ["partition"], ["offset"], "_ms", out, "max", inclusive=False)
 
 
+def with_lateness(records: DataFrame, arrivals: DataFrame, size_ms: int = TEN_SECONDS_MS) -> DataFrame:
+    """``window_start_ms`` of each record, and how far stream time was past the window's end when it came (``late_ms``).
+
+    Records are taken in arrival order over all partitions: by ``arrivals``
+    (``partition, offset, arrived_at``), else by their own timestamp, ties by position.
+    Stream time is the largest record timestamp so far. ``late_ms`` is negative while the
+    window is open, so a record is lost under a grace period when it is at least that long.
+    """
+    # Repeated arrival rows must not repeat records.
+    arrived = arrivals.groupBy("partition", "offset").agg(F.min("arrived_at").alias("arrived_at"))
+    ms = epoch_ms("timestamp")
+    taken = records.join(arrived, ["partition", "offset"], "left").select(
+        F.coalesce("arrived_at", "timestamp").alias("arrived_at"), "partition", "offset", ms.alias("ms")
+    )
+    seen = running_aggregate(taken, [], ["arrived_at", "partition", "offset"], "ms", "stream_ms", "max")
+    start = window_start_ms(F.col("ms"), size_ms)
+    return seen.select(start.alias("window_start_ms"), (F.col("stream_ms") - start - F.lit(size_ms)).alias("late_ms"))
+
+
 def final_window_counts(
-    df: DataFrame,
-    size_ms: int = TEN_SECONDS_MS,
-    grace_ms: int = TEN_SECONDS_MS,
+    records: DataFrame, arrivals: DataFrame, size_ms: int = TEN_SECONDS_MS, grace_ms: int = TEN_SECONDS_MS
 ) -> DataFrame:
-    """Window counts emitted once per window after a grace period.
-
-    Stream time advances per topic partition as the largest timestamp seen
-    so far. A record is dropped when, at its arrival, its partition's stream
-    time had already reached its window end plus ``grace_ms``. A window is
-    emitted only once it is closed, that is, when the largest stream time of
-    all partitions has reached its end plus the grace period.
-    Result: window_start_ms, records.
+    """Window counts emitted once per window after a grace period: ``window_start_ms, records``.
+
+    Records that arrive once their window has closed are dropped, and windows that are still
+    open after the last record give no row (see :func:`with_lateness`).
     """
-    seen = with_max_before(df.select("partition", "offset", "timestamp"))
-    start = window_start_ms(F.col("_ms"), size_ms)
-    close_at = start + F.lit(size_ms + grace_ms)
-    kept = seen.where(F.col("max_before_ms").isNull() | (F.col("max_before_ms") < close_at))
-    counts = kept.withColumn("window_start_ms", start).groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("records"))
-    horizon = df.agg(F.max(epoch_ms("timestamp"))).scalar()
-    return counts.where(F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= horizon)
+    seen = with_lateness(records, arrivals, size_ms)
+    counts = seen.groupBy("window_start_ms").agg(F.count(F.when(F.col("late_ms") < grace_ms, 1)).alias("records"))
+    last = records.agg(F.max(epoch_ms("timestamp"))).first()[0] or 0
+    return counts.where((F.col("records") > 0) & (F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(last)))
+
+
+def grace_losses(records: DataFrame, arrivals: DataFrame, grace_seconds: Sequence[int], size_ms: int = TEN_SECONDS_MS) -> DataFrame:
+    """What final-only counts lose under each grace period: ``grace_seconds, dropped, windows_short``.
+
+    All periods are judged in one pass, as each record's lateness is compared with every one.
+    """
+    late = with_lateness(records, arrivals, size_ms)
+    per_window = late.groupBy("window_start_ms").agg(
+        *[F.count(F.when(F.col("late_ms") >= g * 1000, 1)).alias(f"lost{g}") for g in grace_seconds]
+    )
+    totals = per_window.agg(
+        *[F.coalesce(F.sum(f"lost{g}"), F.lit(0)).alias(f"dropped{g}") for g in grace_seconds],
+        *[F.count(F.when(F.col(f"lost{g}") > 0, 1)).alias(f"short{g}") for g in grace_seconds],
+    )
+    rows = [
+        F.struct(F.lit(g).alias("grace_seconds"), F.col(f"dropped{g}").alias("dropped"), F.col(f"short{g}").alias("windows_short"))
+        for g in grace_seconds
+    ]
+    return totals.select(F.inline(F.array(*rows)))

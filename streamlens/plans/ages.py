@@ -103,7 +103,7 @@ def run_ages_json(
             "partition", "offset", "reason", F.col("value").cast("string").alias("raw"), "timestamp"
         ).write.mode("append").parquet(quarantine)
     out = ages_records(decoded, as_of, zone, on_error)
-    append_topic(to_records(out, "key", "value", "timestamp"), output_topic)
+    append_topic(to_records(out, "key", "value", "timestamp", ("partition", "offset")), output_topic)
     if quarantine is not None:
         decoded.unpersist()
 

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from streamlens.functions import epoch_ms, full_name, utf8_text
 from streamlens.operators import latency as L
 from streamlens.plans.ages import decoded_persons_json
-from streamlens.sources.tables import table_path
+from streamlens.sources.json_codec import decode_person_json
+from streamlens.sources.tables import spread, table_path
 from streamlens.sources.topics import read_topic
 
 
 def person_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Valid persons-topic records keyed by full name, with ``in_ms``."""
-    decoded = decoded_persons_json(spark, base).where(F.col("valid"))
-    return decoded.select(
+    return named_inputs(decoded_persons_json(spark, base))
+
+
+def named_inputs(decoded: DataFrame) -> DataFrame:
+    """Valid decoded records keyed by full name, with ``in_ms``."""
+    return decoded.where(F.col("valid")).select(
         "partition",
         "offset",
         full_name("firstName", "lastName").alias("key"),
@@ -27,7 +32,11 @@ def person_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 def age_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Every ages-topic record with its key and value as text and ``out_ms``."""
-    ages = read_topic(spark, table_path(base, "age_topic"))
+    return text_outputs(read_topic(spark, table_path(base, "age_topic")))
+
+
+def text_outputs(ages: DataFrame) -> DataFrame:
+    """Ages records with key and value as text and ``out_ms``."""
     return ages.select(
         "partition",
         "offset",
@@ -44,6 +53,12 @@ def processor_latency(spark: SparkSession, base: str) -> DataFrame:
     return res.select("partition", "offset", "key", "out_ms", "in_ms", "latency_ms", "matched")
 
 
+def topics_latency(spark: SparkSession, persons_topic: str, ages_topic: str) -> DataFrame:
+    """The latency of each record in an ages topic, by the persons topic it was made from."""
+    inputs = named_inputs(decode_person_json(spread(read_topic(spark, persons_topic)))).drop("birthDate")
+    return L.match_outputs(text_outputs(read_topic(spark, ages_topic)), inputs)
+
+
 def latency_report(spark: SparkSession, base: str) -> DataFrame:
     """The monitor's text line per ages-topic record: its latency, or that its name was not found."""
     return L.report_lines(processor_latency(spark, base))

@@ -151,7 +151,7 @@ def run_ages_avro(
             "partition", "offset", "reason", "schema_id", F.octet_length("value").alias("length"), "timestamp"
         ).write.mode("append").parquet(quarantine)
     out = ages_records(decoded, as_of, zone, on_error)
-    append_topic(to_records(out, "key", "value", "timestamp"), output_topic)
+    append_topic(to_records(out, "key", "value", "timestamp", ("partition", "offset")), output_topic)
 
 
 def run_avro_to_json_mirror(

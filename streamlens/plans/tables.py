@@ -11,7 +11,9 @@ from streamlens.functions import local_date
 from streamlens.operators.views import key_states, merge_key_states, visible_view
 from streamlens.plans.ages import decoded_persons_json
 from streamlens.plans.publish import decoded_persons_avro
-from streamlens.sources import sinks
+from streamlens.schemas import GROUP_OFFSETS
+from streamlens.sources.offsets import OffsetRanges, latest_commits, records_after_commits
+from streamlens.sources.sinks import append_new_positions, last_step, latest_version, side_table, write_version
 from streamlens.sources.tables import fresh_dir, table_path
 from streamlens.sources.topics import read_topic
 
@@ -38,40 +40,50 @@ def ages_latest_view(spark: SparkSession, base: str) -> DataFrame:
     return visible_view(key_states(read_topic(spark, table_path(base, "age_topic"))))
 
 
-def run_ages_latest_view(spark: SparkSession, ages_topic: str, view_path: str) -> int:
+def new_records(spark: SparkSession, topic: str, table: str, most: int | None = None) -> tuple[DataFrame, OffsetRanges, DataFrame]:
+    """What a versioned table has not seen of a topic, the ranges that covers, and the table's marks after it.
+
+    The marks are part of each version, so a table's content and what it was made from can't part.
+    """
+    records, marks = read_topic(spark, topic), side_table(spark, table, "version", "marks")
+    marks = spark.createDataFrame([], GROUP_OFFSETS) if marks is None else marks
+    first = records.select("topic").where(F.col("topic").isNotNull()).first()
+    name = first[0] if first else ""
+    ranges = OffsetRanges(records_after_commits(records, marks, "table", name), most)
+    if ranges:
+        marks = latest_commits(marks.unionByName(ranges.commits("table")))
+    return ranges.of(records), ranges, marks
+
+
+def run_ages_latest_view(spark: SparkSession, ages_topic: str, view_path: str, most: int | None = None) -> int | None:
     """Upsert the latest value per key from an ages topic into a versioned view.
 
-    Only records past the positions merged before are applied, so re-running
-    over the same topic leaves the view unchanged. Returns the new version
-    number; readers use :func:`read_latest_view`.
+    Only records past the positions merged before are applied, at most ``most`` offsets of
+    each partition, so re-running over the same topic leaves the view unchanged. Returns the
+    view's version; readers use :func:`read_latest_view`.
     """
-    states_path, marks_path = f"{view_path}/states", f"{view_path}/marks"
-    previous = sinks.current_version_number(spark, states_path)
-    current = sinks.latest_version(spark, states_path)
-    marks = sinks.latest_version(spark, marks_path)
-    records = read_topic(spark, ages_topic)
-    if marks is not None:
-        records = records.join(F.broadcast(marks), "partition", "left").where(
-            F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-        ).drop("next_offset")
-    records = records.checkpoint(eager=True)
-    new_marks = records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    if marks is not None:
-        new_marks = marks.unionByName(new_marks).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-    merged = merge_key_states(current, key_states(records))
-    version = sinks.write_version(merged, states_path, previous)
-    sinks.write_version(new_marks, marks_path, previous)
-    return version
+    records, new, marks = new_records(spark, ages_topic, view_path, most)
+    if not new:
+        return last_step(spark, view_path, "version")
+    return write_version(merge_key_states(latest_version(spark, view_path), key_states(records)), view_path, {"marks": marks})
 
 
 def read_latest_view(spark: SparkSession, view_path: str) -> DataFrame:
     """The current content of a view maintained by run_ages_latest_view."""
-    states = sinks.latest_version(spark, f"{view_path}/states")
+    states = latest_version(spark, view_path)
     if states is None:
         raise FileNotFoundError(view_path)
     return visible_view(states)
 
 
+def latest_view_rerun(spark: SparkSession, base: str, first_run: int = 1000) -> DataFrame:
+    """The stored view of current ages after three runs: over part of the topic, over the rest, and over nothing new."""
+    view, topic = fresh_dir(spark, "ages-view"), table_path(base, "age_topic")
+    for most in (first_run, None, None):
+        run_ages_latest_view(spark, topic, view, most)
+    return read_latest_view(spark, view)
+
+
 def decoded_person_records(spark: SparkSession, base: str) -> DataFrame:
     """Both person topics decoded into one frame with ``valid``, ``reason`` and ``day``."""
     cols = ["topic", "partition", "offset", "firstName", "lastName", "birthDate", "city", "ipAddress", "timestamp", "valid", "reason"]
@@ -88,9 +100,9 @@ def run_ingest_persons(spark: SparkSession, base: str, table: str, quarantine: s
     """
     decoded = decoded_person_records(spark, base).checkpoint(eager=True)
     bad = decoded.where(~F.col("valid")).select("topic", "partition", "offset", "reason", "timestamp")
-    sinks.append_new_positions(spark, bad, quarantine, ["topic", "partition", "offset"])
+    append_new_positions(spark, bad, quarantine, ["topic", "partition", "offset"])
     rows = decoded.where(F.col("valid")).select(*PERSON_TABLE_COLUMNS)
-    return sinks.append_new_positions(spark, rows, table, ["topic", "partition", "offset"], ["day"])
+    return append_new_positions(spark, rows, table, ["topic", "partition", "offset"], ["day"])
 
 
 def ingest_persons(spark: SparkSession, base: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import windows as W
 from streamlens.operators.records import audit_tick_labels, late_records
-from streamlens.sources.tables import table_path
+from streamlens.schemas import EVENT_ARRIVALS
+from streamlens.sources.tables import read_table, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
 # DuckDB statement of the global 10-second window count, over the table event_topic.
@@ -51,6 +54,36 @@ FROM (SELECT DISTINCT key, value, "timestamp" FROM event_topic)
 GROUP BY 1
 """
 
+# DuckDB statement of what final-only counts lose under several grace periods, by arrival order over all partitions.
+GRACE_PERIOD_LOSSES_SQL = """
+WITH a AS (SELECT "partition", "offset", min(arrived_at) AS arrived_at FROM event_arrivals GROUP BY ALL),
+taken AS (
+  SELECT epoch_ms("timestamp") AS ms, epoch_ms("timestamp") // 10000 * 10000 AS w,
+         max(epoch_ms("timestamp")) OVER (ORDER BY coalesce(arrived_at, "timestamp"), "partition", "offset"
+                                         ROWS UNBOUNDED PRECEDING) AS stream_ms
+  FROM event_topic LEFT JOIN a USING ("partition", "offset")
+)
+SELECT g AS grace_seconds,
+       count(*) FILTER (stream_ms >= w + 10000 + g * 1000) AS dropped,
+       count(DISTINCT w) FILTER (stream_ms >= w + 10000 + g * 1000) AS windows_short
+FROM taken, (SELECT unnest([0, 10, 60, 600, 3600, 86400]) AS g) GROUP BY g
+"""
+
+# DuckDB statement of counts that are published once, after 10 seconds of grace.
+WINDOW_COUNTS_FINAL_ONLY_SQL = """
+WITH a AS (SELECT "partition", "offset", min(arrived_at) AS arrived_at FROM event_arrivals GROUP BY ALL),
+taken AS (
+  SELECT epoch_ms("timestamp") // 10000 * 10000 AS w,
+         max(epoch_ms("timestamp")) OVER (ORDER BY coalesce(arrived_at, "timestamp"), "partition", "offset"
+                                         ROWS UNBOUNDED PRECEDING) AS stream_ms
+  FROM event_topic LEFT JOIN a USING ("partition", "offset")
+)
+SELECT CAST(w AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) AS value
+FROM taken
+WHERE stream_ms < w + 20000 AND w + 20000 <= (SELECT max(epoch_ms("timestamp")) FROM event_topic)
+GROUP BY w
+"""
+
 # DuckDB statement of records stamped earlier than an earlier-arrived record of their partition.
 LATE_TICKS_SQL = """
 WITH seen AS (
@@ -95,11 +128,21 @@ def window_counts_distinct_records(spark: SparkSession, base: str, size_ms: int
     return W.distinct_record_counts(events_topic(spark, base), size_ms)
 
 
+def event_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """When each record of the events topic reached the broker."""
+    return read_table(spark, base, "event_arrivals", EVENT_ARRIVALS)
+
+
 def window_counts_final_only(
     spark: SparkSession, base: str, size_ms: int = W.TEN_SECONDS_MS, grace_ms: int = W.TEN_SECONDS_MS
 ) -> DataFrame:
-    """Counts of closed windows only, without records that came after the grace period."""
-    return W.final_window_counts(events_topic(spark, base), size_ms, grace_ms)
+    """Counts of closed windows only, as text records, without what came after the grace period."""
+    return W.as_text_records(W.final_window_counts(events_topic(spark, base), event_arrivals(spark, base), size_ms, grace_ms))
+
+
+def grace_period_losses(spark: SparkSession, base: str, grace_seconds: Sequence[int] = (0, 10, 60, 600, 3600, 86400)) -> DataFrame:
+    """Records and windows that final-only counts would lose under several grace periods."""
+    return W.grace_losses(events_topic(spark, base), event_arrivals(spark, base), grace_seconds)
 
 
 def late_ticks(spark: SparkSession, base: str) -> DataFrame:

@@ -32,14 +32,12 @@ PERSON = T.StructType(
     ]
 )
 
-# Key/value output of the ages jobs, with the record position it came from.
-AGE_RECORD = T.StructType(
+# Arrival log of a topic, by one clock for all partitions.
+EVENT_ARRIVALS = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
     ]
 )
 

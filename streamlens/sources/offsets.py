@@ -128,3 +128,33 @@ def next_commits(processed: DataFrame, group_id: str, committed_at=None) -> Data
     return processed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
         F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset", at.alias("committed_at")
     )
+
+
+class OffsetRanges:
+    """The stretch of a topic that one run reads: per partition, from one offset up to another.
+
+    Fixed before the run, so records that arrive meanwhile wait for the next one and the
+    position to commit is known without keeping a copy of what was read. ``most`` limits
+    the offsets that the run covers in each partition.
+    """
+
+    def __init__(self, unread: DataFrame, most: int | None = None) -> None:
+        found = unread.groupBy("topic", "partition").agg(F.min("offset").alias("start"), F.max("offset").alias("last")).collect()
+        self.ranges = [(r.topic, r.partition, r.start, min(r.last + 1, r.start + most) if most else r.last + 1) for r in found]
+        self.spark = unread.sparkSession
+
+    def __bool__(self) -> bool:
+        return bool(self.ranges)
+
+    def of(self, records: DataFrame) -> DataFrame:
+        """The records in these ranges; the bounds are literals, so a scan skips what lies outside."""
+        chosen = F.lit(False)
+        for _, partition, start, end in self.ranges:
+            chosen = chosen | ((F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end))
+        return records.where(chosen)
+
+    def commits(self, group_id: str) -> DataFrame:
+        """The group's commits once the run is done."""
+        rows = [(group_id, topic, partition, end) for topic, partition, _, end in self.ranges]
+        commits = self.spark.createDataFrame(rows, "group_id string, topic string, partition int, next_offset long")
+        return commits.withColumn("committed_at", F.current_timestamp())

@@ -63,27 +63,26 @@ def test_hot_copy_group_spreads_over_slices(spark):
     assert sliced.select("_scan_slice").distinct().count() >= 4
 
 
-def test_scan_without_a_writable_catalog(spark, monkeypatch):
-    """If the catalog refuses a bucketed table, the scan checkpoints instead and stays exact; other errors surface."""
-    import pytest
+def test_scan_needs_no_catalog(spark, monkeypatch):
     from pyspark.errors import AnalysisException
     from pyspark.sql.readwriter import DataFrameWriter
 
     def refuse(self, *args, **kwargs):
         raise AnalysisException("catalog is read-only")
 
-    def fail(self, *args, **kwargs):
-        raise RuntimeError("disk is full")
-
-    monkeypatch.setattr(DataFrameWriter, "saveAsTable", fail)
-    with pytest.raises(RuntimeError, match="disk is full"):
-        position_in_group(_data(spark, n=10, seed=1), ["g"], ["t", "id"], "p", slices=2)
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
     df = _data(spark, n=2000, seed=11)
     expected = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
     assert _same(position_in_group(df, ["g"], ["t", "id"], "p", slices=5), expected)
 
 
+def test_scan_over_all_rows_as_one_group(spark):
+    df = _data(spark, n=3000, seed=4)
+    frame = Window.partitionBy(F.lit(1)).orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("m", F.max("v").over(frame))
+    assert _same(running_aggregate(df, [], ["t", "id"], "v", "m", "max", False, slices=6), expected)
+
+
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 

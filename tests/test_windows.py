@@ -38,10 +38,11 @@ def test_window_counts_sum_to_records(spark, sf001):
 
 
 def test_final_only_never_exceeds_counts(spark, sf001):
-    final = W.window_counts_final_only(spark, sf001).withColumnRenamed("records", "final")
-    full = W.window_counts(spark, sf001).select(F.col("key").cast("long").alias("window_start_ms"), F.col("value").cast("long").alias("records"))
-    joined = final.join(full, "window_start_ms", "left")
+    final = W.window_counts_final_only(spark, sf001).select("key", F.col("value").cast("long").alias("final"))
+    full = W.window_counts(spark, sf001).select("key", F.col("value").cast("long").alias("records"))
+    joined = final.join(full, "key", "left")
     assert joined.where(F.col("records").isNull() | (F.col("final") > F.col("records"))).count() == 0
+    assert final.select("key").distinct().count() == final.count()
     assert final.count() > 0
 
 
