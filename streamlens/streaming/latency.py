@@ -1,89 +1,72 @@
 """The latency monitor as a restartable stream over the persons and ages topics.
 
-Both topics are read as streams and merged into one tagged stream keyed by
-full name. State is the latest input time seen so far per name. Within a
-micro-batch the inputs are applied first; each output is matched to the
-latest applied input with ``in_ms <= out_ms``, or reported as a miss.
-
-Two forms are offered:
-
-* :func:`start_latency_stream` (default) handles each micro-batch with
-  DataFrame operations in ``foreachBatch``: the batch's outputs are matched
-  with the skew-safe as-of lookup against the batch's inputs plus the stored
-  state, and the new state is written as version ``batch_id`` of a state
-  table in the checkpoint folder. Batch ``n`` reads state version ``n - 1``,
-  so a re-run batch reads the same state and overwrites its own outputs: the
-  sink and the state stay exactly-once, and nothing leaves the JVM.
-* :func:`start_latency_stream_keyed_state` keeps the state in Spark's state
-  store with ``applyInPandasWithState``. It calls Python once per name and
-  micro-batch, which suits few names with frequent small batches. Memory:
-  one name's rows of one micro-batch are handled together; bound the batch
-  size with ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
+Both topics are read as streams and merged into one stream keyed by full name. Spark's state
+store keeps the latest input time of each name. Within a micro-batch the inputs are applied
+first; each output is matched to the latest applied input with ``in_ms <= out_ms``, or
+reported as a miss.
+
+Names are dealt to a fixed number of groups, so that Python is called once per group and
+micro-batch and not once per name; only the names of a micro-batch are read from the state and written back. One
+group's rows of a micro-batch are handled together: bound the size of micro-batches with
+``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from streamlens.functions import epoch_ms, full_name, utf8_text
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import fresh_dir, spread, table_path
+from streamlens.sources.tables import fresh_dir, table_path
 from streamlens.sources.topics import read_topic
-from streamlens.operators.latency import match_outputs
-from streamlens.streaming.runner import run_to_end, start, write_batch
+from streamlens.streaming.runner import run_to_end, start
 
 OUTPUT_SCHEMA = (
     "partition INT, offset BIGINT, key STRING, out_ms BIGINT, in_ms BIGINT, latency_ms BIGINT, matched BOOLEAN"
 )
-STATE_SCHEMA = "last_in_ms BIGINT"
-
-
-def _match_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Match one name's outputs of a micro-batch to its latest applied input; update the state."""
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    side = rows["side"].to_numpy()
-    ms = rows["ms"].to_numpy(dtype="int64")
-    is_output = side == 1
-    ins = ms[~is_output]
-    if state.exists:
-        ins = np.append(ins, np.int64(state.get[0]))
-    if is_output.any():
-        out_ms = ms[is_output]
-        if key[0] is None or ins.size == 0:
-            found = np.zeros(out_ms.size, dtype="int64")
-            hit = np.zeros(out_ms.size, dtype=bool)
-        else:
-            ins = np.sort(ins)
-            pos = np.searchsorted(ins, out_ms, side="right") - 1
-            hit = pos >= 0
-            found = ins[np.maximum(pos, 0)]
-        in_ms = _masked(found, hit)
+# Groups that names are dealt to; part of a stream's state, so it can't change later on.
+NAME_GROUPS = 64
+# The state store that keyed map state needs.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class LatestInputs(StatefulProcessor):
+    """Matches outputs to inputs and keeps each name's latest input time."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getMapState("last_input", "name string", "ms long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        table = pd.concat(list(rows), ignore_index=True)
+        is_input, named = table["side"] == 0, table["key"].notna()
+        known = {name: self.last.getValue((name,)) for name in table.loc[named, "key"].unique()}
+        earlier = pd.DataFrame([(name, value[0], 0) for name, value in known.items() if value], columns=["key", "ms", "side"])
+        inputs = pd.concat([table.loc[is_input & named, ["key", "ms", "side"]], earlier], ignore_index=True)
+        for name, ms in inputs.groupby("key")["ms"].max().items():
+            if not known[name] or known[name][0] < ms:
+                self.last.updateValue((name,), (int(ms),))
+        # Latest input at or before each output, by name; inputs come first among equal times.
+        both = pd.concat([inputs, table[~is_input]], ignore_index=True).sort_values(["ms", "side"], kind="stable")
+        both["in_ms"] = both["ms"].where(both["side"] == 0).astype("Int64")
+        both["in_ms"] = both.groupby("key")["in_ms"].ffill()
+        out = both[both["side"] == 1]
         yield pd.DataFrame(
             {
-                "partition": rows["partition"].to_numpy()[is_output],
-                "offset": rows["offset"].to_numpy()[is_output],
-                "key": key[0],
-                "out_ms": out_ms,
-                "in_ms": in_ms,
-                "latency_ms": _masked(out_ms - found, hit),
-                "matched": hit,
+                "partition": out["partition"].astype("int32"),
+                "offset": out["offset"].astype("int64"),
+                "key": out["key"],
+                "out_ms": out["ms"].astype("int64"),
+                "in_ms": out["in_ms"],
+                "latency_ms": out["ms"].astype("Int64") - out["in_ms"],
+                "matched": out["in_ms"].notna(),
             }
         )
-    if key[0] is not None and ins.size:
-        state.update((int(ins.max()),))
-
-
-def _masked(values: np.ndarray, keep: np.ndarray) -> pd.arrays.IntegerArray:
-    """Integer array with nulls where ``keep`` is false."""
-    return pd.arrays.IntegerArray(values.astype("int64"), ~keep)
 
 
 def tagged_stream(persons: DataFrame, ages: DataFrame) -> DataFrame:
@@ -105,34 +88,6 @@ def tagged_stream(persons: DataFrame, ages: DataFrame) -> DataFrame:
     return inputs.unionByName(outputs)
 
 
-def start_latency_stream_keyed_state(
-    spark: SparkSession,
-    input_topic: str,
-    output_topic: str,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    source_options: dict[str, str] | None = None,
-) -> StreamingQuery:
-    """Latency stream with per-name state in Spark's state store (Python per name)."""
-    persons = read_topic(spark, input_topic, streaming=True, options=source_options)
-    ages = read_topic(spark, output_topic, streaming=True, options=source_options)
-    matched = tagged_stream(persons, ages).groupBy("key").applyInPandasWithState(
-        _match_batch, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return start(
-        lambda: matched.writeStream.outputMode("append").format("parquet").option("path", sink),
-        checkpoint,
-        "processor_latency",
-        trigger,
-    )
-
-
-def _state_path(state_root: str, batch_id: int) -> str:
-    """Folder of the state version written by micro-batch ``batch_id``."""
-    return f"{state_root.rstrip('/')}/version={batch_id}"
-
-
 def start_latency_stream(
     spark: SparkSession,
     input_topic: str,
@@ -144,41 +99,22 @@ def start_latency_stream(
 ) -> StreamingQuery:
     """Stream latency rows of the ages topic relative to the persons topic into ``sink``.
 
-    ``sink`` receives one folder per micro-batch; the per-name state is kept
-    under ``<checkpoint>/latency_state``.
+    State and progress are kept in ``checkpoint``, so a stopped stream goes on where it was.
     """
     persons = read_topic(spark, input_topic, streaming=True, options=source_options)
     ages = read_topic(spark, output_topic, streaming=True, options=source_options)
-    # Raw records of both topics; payloads are decoded per micro-batch, after
-    # the batch has been spread over the cluster's cores.
-    raw = persons.withColumn("_side", F.lit(0)).unionByName(ages.withColumn("_side", F.lit(1)))
-    state_root = f"{checkpoint.rstrip('/')}/latency_state"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        spread_batch = spread(batch)
-        rows = tagged_stream(
-            spread_batch.where(F.col("_side") == 0).drop("_side"), spread_batch.where(F.col("_side") == 1).drop("_side")
-        ).persist()
-        try:
-            inputs = rows.where(F.col("side") == 0).select("key", F.col("ms").alias("in_ms"))
-            if batch_id > 0:
-                previous = session.read.schema("key STRING, in_ms BIGINT").parquet(_state_path(state_root, batch_id - 1))
-                known = inputs.unionByName(previous)
-            else:
-                known = inputs
-            candidates = known.select("key", "in_ms", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"))
-            outputs = rows.where(F.col("side") == 1).select("partition", "offset", "key", F.col("ms").alias("out_ms"))
-            matched = match_outputs(outputs, candidates).select(
-                "partition", "offset", "key", "out_ms", "in_ms", "latency_ms", "matched"
-            )
-            write_batch(matched, sink, batch_id)
-            state = known.groupBy("key").agg(F.max("in_ms").alias("in_ms"))
-            state.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
-        finally:
-            rows.unpersist()
-
-    return start(lambda: raw.writeStream.foreachBatch(process), checkpoint, "processor_latency", trigger)
+    rows = tagged_stream(persons, ages).withColumn("name_group", F.pmod(F.hash("key"), F.lit(NAME_GROUPS)))
+    matched = rows.groupBy("name_group").transformWithStateInPandas(LatestInputs(), OUTPUT_SCHEMA, "append", "None")
+    # The stream takes over the session's settings when it starts.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        return start(
+            lambda: matched.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, "processor_latency", trigger
+        )
+    finally:
+        spark.conf.set(setting, before)
 
 
 def processor_latency_stream(spark: SparkSession, base: str) -> DataFrame:

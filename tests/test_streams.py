@@ -115,15 +115,11 @@ def test_latency_state_carries_across_batches_and_restarts(spark, tmp_path):
     write([person("a", 0, 1000), person("b", 1, 2000)], f"{persons}/p0")
     write([age("c X", 0, 500)], f"{ages}/a0")
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    for keyed in (False, True):
-        start = SL.start_latency_stream_keyed_state if keyed else SL.start_latency_stream
-        sink_k, ckpt_k = f"{sink}{keyed}", f"{ckpt}{keyed}"
-        run_to_end(start(spark, f"{persons}/p*", f"{ages}/a*", sink_k, ckpt_k))
-        if not keyed:
-            write([age("a X", 1, 1500), age("b X", 2, 2600), age("b X", 3, 1900)], f"{ages}/a1")
-        run_to_end(start(spark, f"{persons}/p*", f"{ages}/a*", sink_k, ckpt_k))
-        got = {r.offset: r.latency_ms for r in spark.read.parquet(sink_k).collect()}
-        assert got == {0: None, 1: 500, 2: 600, 3: None}
+    run_to_end(SL.start_latency_stream(spark, f"{persons}/p*", f"{ages}/a*", sink, ckpt))
+    write([age("a X", 1, 1500), age("b X", 2, 2600), age("b X", 3, 1900)], f"{ages}/a1")
+    run_to_end(SL.start_latency_stream(spark, f"{persons}/p*", f"{ages}/a*", sink, ckpt))
+    got = {r.offset: r.latency_ms for r in spark.read.parquet(sink).collect()}
+    assert got == {0: None, 1: 500, 2: 600, 3: None}
 
 
 def test_window_stream_restart_keeps_result(spark, sf0001, tmp_path):
