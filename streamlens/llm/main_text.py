@@ -2,159 +2,246 @@
 
 Every element beside a page's article is hashed as a whole. A subtree found on many different
 pages of its host belongs to the site's template and is deleted; so are elements whose tag or
-class says that they are no content. An ``article`` or ``main`` element, what it holds and what
-is around it are never judged by their count, as copied articles recur too.
+class says that they are no content. Boxes inside an article are counted by the different
+articles around them, so a copied article keeps all of its parts. An article itself and what it stands in are
+never deleted.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.llm.common import checkpointed
 from streamlens.llm.url_filter import host_and_path
-from streamlens.sources.tables import broadcast_checked, read_table
+from streamlens.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+TAG = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+TAG_PART = re.compile(r"""[>"']""")
+# Elements whose content is not parsed.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that stand within a line of text.
+INLINE = {
+    "a", "abbr", "b", "bdi", "bdo", "big", "br", "button", "canvas", "cite", "code", "data", "del", "dfn", "em", "font", "i", "iframe", "img",
+    "input", "ins", "kbd", "label", "link", "mark", "meta", "noscript", "object", "q", "s", "samp", "script", "select", "small", "span",
+    "strong", "style", "sub", "sup", "svg", "template", "textarea", "time", "tt", "u", "var", "wbr",
+}
 NO_CONTENT = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "canvas"}
-NO_CONTENT_WORDS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|sponsor\w*|promo|nav\w*|menu|sidebar|footer|cookies?|consent|notice|banner|popup|newsletter|comments?|disqus|share|social|breadcrumbs?|related|contentinfo|complementary|search)\b""", re.I)
-# An end of the first kind is implied by a start of the second.
+# Class names, ids and roles of page parts that are no content, and words that such names are combined with.
+NO_CONTENT_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
+    "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
+}
+NEUTRAL_NAMES = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "links", "list", "main", "page",
+    "post", "posts", "primary", "respond", "secondary", "section", "site", "top", "widget", "wrapper",
+}
+NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# An end of the first kind is implied by a start of the second; a paragraph ends at any block.
 CLOSES = {"p": None, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+# Elements inside an article that may be boxes of the site's template.
+BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "details"}
+# Template subtrees up to this number (8 bytes each) go to every task; more are joined to their pages.
+TEMPLATES_IN_TASKS = 2_000_000
 
 
 class Element:
-    __slots__ = ("attributes", "end", "parent", "start", "tag")
-
-    def __init__(self, tag: str, attributes: str, start: int, parent: Element | None) -> None:
-        self.tag, self.attributes, self.start, self.parent, self.end = tag, attributes, start, parent, None
+    __slots__ = ("attributes", "content", "digest", "parent", "tag")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
+        self.tag, self.attributes, self.parent, self.digest = tag, attributes, parent, 0
+        self.content: list[Element | str] = []
+
+    def names(self) -> Iterator[list[str]]:
+        """The words of each of its class names, ids and roles."""
+        for found in NAMES.finditer(self.attributes):
+            for name in (found[1] or found[2] or found[3] or "").lower().split():
+                yield re.split(r"[-_]+", name)
+
+    def no_content(self) -> bool:
+        """Whether a whole name says that it is no content; ``has-sidebar`` does not."""
+        return any(NO_CONTENT_NAMES & {*words} and {*words} <= NO_CONTENT_NAMES | NEUTRAL_NAMES for words in self.names())
+
+    def is_article(self) -> bool:
+        """Whether it is marked as the page's content, and not as a reader's comment."""
+        return self.tag in ("article", "main") and not any(words[0] in ("comment", "comments") for words in self.names())
+
+
+def tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Text, and whether the tag after it is an end tag, its name and attributes; reads each character a bounded number of times."""
+    last = {c: page.rfind(c) for c in "\"'>"}
+    at, quotes = 0, True
+    while (found := TAG.search(page, at)) and (found.start() < last[">"] or found[1]):
+        text, end = page[at : found.start()], -1
+        if found[1]:
+            end = page.find("-->", found.end())
+            end = len(page) if end < 0 else end + 2
+        elif found[4] and quotes:
+            i = found.end()
+            while part := TAG_PART.search(page, i):
+                if part[0] == ">":
+                    end = part.start()
+                    break
+                i = page.index(part[0], part.end()) + 1 if part.start() < last[part[0]] else part.end()
+            quotes = end >= 0  # else a stray quote swallowed the rest; from here on quotes mean nothing
+        if end < 0:
+            end = page.find(">", found.end())
+        if end < 0:
+            at = found.start()
+            break
+        yield text, bool(found[3]), (found[4] or "").lower(), page[found.end() : end] if found[4] else ""
+        at = end + 1
+        if found[4] and not found[3] and found[4].lower() in RAW:
+            stop = re.compile(rf"</{re.escape(found[4])}\s*>", re.I).search(page, at)
+            at = stop.end() if stop else len(page)
+    yield page[at:], False, "", ""
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """Elements in page order, and text runs with the element around each; "\\n" ends a block."""
-    top = Element("", "", 0, None)
-    elements, runs, here, at = [top], [], top, 0
-    while True:
-        found = TOKEN.search(page, at)
-        if page[at : found.start() if found else None]:
-            runs.append((here, page[at : found.start() if found else None]))
-        if not found:
-            break
-        at = found.end()
-        tag = (found[2] or found[5] or "").lower()
+    top = Element("", "", None)
+    elements, runs, here, opened = [top], [], top, Counter()
+    for text, ends, tag, attributes in tokens(page):
+        if text:
+            here.content.append(text)
+            runs.append((here, html.unescape(text).replace("\n", " ")))
         if not tag:
             continue
         if tag not in INLINE:
             runs.append((here, "\n"))
         elif tag == "br":
             runs.append((here, " "))
-        if found[1] or found[4]:
-            match = here
-            while match.parent and match.tag != tag:
-                match = match.parent
-            if match.parent:
-                while here is not match.parent:
-                    here.end, here = (at if here is match else found.start()), here.parent
+        if ends:
+            while opened[tag]:
+                opened[here.tag] -= 1
+                closed, here = here.tag, here.parent
+                if closed == tag:
+                    break
             continue
         closes = CLOSES.get(here.tag, ())
         if here.parent and (tag not in INLINE if closes is None else tag in closes):
-            here.end, here = found.start(), here.parent
-        new = Element(tag, found[3] or found[6] or "", found.start(), here)
+            opened[here.tag] -= 1
+            here = here.parent
+        new = Element(tag, attributes, here)
+        here.content.append(new)
         elements.append(new)
-        if tag in RAW:
-            stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = new.end = stop.end() if stop else len(page)
-        elif tag in VOID or new.attributes.endswith("/"):
-            new.end = at
-        else:
+        if not (tag in RAW or tag in VOID or attributes.endswith("/")):
             here = new
-    for element in elements:
-        if element.end is None:
-            element.end = len(page)
-    return elements, [(e, t if t in ("\n", " ") else html.unescape(t).replace("\n", " ")) for e, t in runs]
+            opened[tag] += 1
+    for e in reversed(elements):
+        parts = [str(c.digest) if isinstance(c, Element) else c for c in e.content]
+        e.digest = xxhash.xxh64_intdigest("\0".join([e.tag, e.attributes, *parts]))
+    return elements, runs
 
 
-def judge(page: str, elements: list[Element], template: set[int]) -> tuple[dict[Element, str], list[int]]:
-    """Each element's part in the page ("drop", "article" or "body"), and the hashes of those beside an article."""
-    part, hashes, around = {}, [], set()
-    for e in elements:
-        above = e.parent if e.tag in ("article", "main") else None
-        while above and above not in around:
-            around.add(above)
-            above = above.parent
+def above(some: list[Element]) -> set[Element]:
+    """All elements that contain one of these."""
+    found: set[Element] = set()
+    for e in some:
+        e = e.parent
+        while e and e not in found:
+            found.add(e)
+            e = e.parent
+    return found
+
+
+def judge(page: str, host: str | None, is_template: Callable[[int], bool]) -> tuple[dict[Element, str], list[tuple[Element, str]], list[tuple[int, int]]]:
+    """Each element's part in the page ("drop", "article" or "body"), the text runs, and the keys of what may be template.
+
+    A key stands for a subtree on its host, and comes with a hash of the page or article that it was found in.
+    """
+    elements, runs = parse(page)
+    articles = {e for e in elements if e.is_article()}
+    around = above([*articles]) | articles
+    forms = around | above([e for e in elements if e.tag == "h1"])
+    part: dict[Element, str] = {}
+    inside: dict[Element, Element] = {}
+    longest: dict[Element, str] = {}
     for e in elements:
-        above = part[e.parent] if e.parent else "body"
-        if above == "drop" or e.tag in NO_CONTENT or e.tag == "header" and above != "article" or NO_CONTENT_WORDS.search(e.attributes):
+        outer = part[e.parent] if e.parent else "body"
+        named = e not in around and e.tag not in ("html", "body", "") and e.no_content()
+        tagged = e.tag in NO_CONTENT and not (e.tag == "form" and e in forms) or e.tag == "header" and outer != "article"
+        if outer == "drop" or tagged or named or e.tag in ("article", "main") and e not in articles:
             part[e] = "drop"
-        elif above == "article" or e.tag in ("article", "main"):
+        elif outer == "article" or e in articles:
             part[e] = "article"
+            inside[e] = inside.get(e.parent, e) if e.parent else e
         else:
             part[e] = "body"
-            if e not in around and e.parent:
-                hashes.append(xxhash.xxh64_intdigest(page[e.start : e.end]) - 2**63)
-                if hashes[-1] in template:
-                    part[e] = "drop"
-    return part, hashes
+    for e, text in runs:
+        if e in inside and len(text) > len(longest.get(inside[e], "")):
+            longest[inside[e]] = text
+    keys, whole = [], xxhash.xxh64_intdigest(page)
+    for e in elements:
+        if e.parent and part[e.parent] == "drop":
+            part[e] = "drop"
+        elif part[e] != "drop" and e not in around and e.parent and (e not in inside or e.tag in BOXES):
+            key = xxhash.xxh64_intdigest(f"{host}\0{e.digest}") - 2**63
+            # Versions of one article share their longest text.
+            keys.append((key, (xxhash.xxh64_intdigest(longest.get(inside[e], "")) if e in inside else whole) - 2**63))
+            if is_template(key):
+                part[e] = "drop"
+    return part, runs, keys
 
 
-def main_text(page: str, template: set[int]) -> str:
+def main_text(page: str, host: str | None, is_template: Callable[[int], bool]) -> str:
     """Blocks of a page's article, or of its body without the site template, one a line."""
-    elements, runs = parse(page)
-    part, _ = judge(page, elements, template)
+    part, runs, _ = judge(page, host, is_template)
     wanted = "article" if "article" in part.values() else "body"
-    text = "".join(t if part[e] == wanted else "\n" for e, t in runs)
+    text = "".join(t if part[e] == wanted or t == "\n" else "" for e, t in runs)
     return "\n".join(line for line in (" ".join(block.split()) for block in text.split("\n")) if line)
 
 
-def extract(pages: DataFrame, min_pages: int = 5, share: float = 0.1) -> DataFrame:
+def extract(pages: DataFrame, min_pages: int = 5, most: int = TEMPLATES_IN_TASKS) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages``.
 
-    A subtree belongs to the template of its host when at least ``min_pages`` pages and a
-    ``share`` of the host's pages have it; pages with equal html count once. Null html gives an empty text; null URLs form one
-    host. Repeated rows are kept, other columns ignored. A host's template has at most
-    1 / ``share`` times the elements of its mean page.
+    A subtree belongs to the template of its host when at least ``min_pages`` different pages
+    have it, or different articles for a box inside them. Null and empty html give an empty
+    text; null URLs form one host. Repeated rows are kept, other columns ignored, and an empty table gives an empty
+    result. The time for a page grows with its length, however broken it is. Up to ``most`` template subtrees are
+    looked up inside the tasks; more are joined to the pages that hold them.
     """
-    host = host_and_path(F.col("url"))[0]
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes, copies = [], [], []
-            for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                found = {0, *judge(page or "", parse(page or "")[0], set())[1]}
-                hosts += [name] * len(found)
-                hashes += found
-                copies += [xxhash.xxh64_intdigest(page or "") - 2**63] * len(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(copies, pa.int64())], names=["host", "hash", "page"]
-            )
-
-    # Hash 0 stands for the page itself, so its count is the number of pages.
-    found = pages.select("host", "html").mapInArrow(subtrees, "host string, hash long, page long").distinct()
-    counts = found.groupBy("host", "hash").count()
-    often = counts.where(F.col("count") >= min_pages)
-    totals = often.where("hash = 0").select("host", F.col("count").alias("pages"))
-    templates = (
-        often.where("hash != 0").join(totals, "host").where(F.col("count") >= share * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("hash").alias("template"))
-    )
+            rows = []
+            for page, host, text in zip(*(batch[c].to_pylist() for c in ("page", "host", "html")), strict=True):
+                rows += {(page, *pair) for pair in judge(text or "", host, lambda _: False)[2]}
+            columns = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["page", "key", "around"])
+
+    found = pages.select("page", "host", "html").mapInArrow(subtrees, "page long, key long, around long")
+    counts = found.select("key", "around").distinct().groupBy("key").count()
+    template = checkpointed(counts.where(F.col("count") >= min_pages).select("key"))
+    if template.count() <= most:
+        common = np.sort(template.toArrow()["key"].to_numpy())
+        pages = pages.withColumn("template", F.lit(None).cast("array<long>"))
+    else:
+        common = np.zeros(0, np.int64)
+        own = found.select("page", "key").distinct().join(template, "key").groupBy("page").agg(F.collect_list("key").alias("template"))
+        pages = pages.join(own, "page", "left")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = set(common.tolist())
         for batch in batches:
-            found = [main_text(page or "", {*(t or ())}) for page, t in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+            rows = zip(*(batch[c].to_pylist() for c in ("html", "host", "template")), strict=True)
+            found = [main_text(page or "", host, (shared if own is None else {*own}).__contains__) for page, host, own in rows]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
-    kinds = dict(pages.dtypes)
-    return pages.join(broadcast_checked(templates), "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        texts, f"page_id {kinds['page_id']}, url string, text string"
-    )
+    kind = dict(pages.dtypes)["page_id"]
+    return pages.select("page_id", "url", "html", "host", "template").mapInArrow(texts, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -255,6 +256,51 @@ def test_main_text_keeps_copied_pages(spark):
     assert got == {n: "same note" if n < 20 and n % 2 else "same news" for n in range(30)}
 
 
+PAGES = [
+    ('<body class="has-sidebar"><article><p>one</p></article></body>', "one"),
+    ('<body class="page nav-open"><p>one</p></body>', "one"),
+    ('<article class="post social-science" data-comments="3"><p>one</p></article>', "one"),
+    ('<main id="search-results"><p>one</p></main>', "one"),
+    ('<p>Hello <span class="share">Tweet</span> world</p>', "Hello world"),
+    ("<p>a<script>x</script>b</p><p>c", "ab\nc"),
+    ("<form id=page><h1>T</h1><p>x</p><input></form>", "T\nx"),
+    ('<div class="site-footer">f</div><div id=cookie-notice>c</div>text', "text"),
+    ('<article>t<ol class="comment-list"><li><article class="comment-body">no</article></ol></article>', "t"),
+    ("a < b &amp; c <p", "a < b & c <p"),
+    (None, ""),
+    ("", ""),
+]
+
+
+def test_main_text_of_single_pages(spark):
+    rows = [(n, f"http://h{n}.example/", page, "x", 1) for n, (page, _) in enumerate(PAGES)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, page long")
+    for most in (10, 0):
+        got = {r.page_id: r.text for r in main_text.extract(pages, most=most).collect()}
+        assert got == {n: text for n, (_, text) in enumerate(PAGES)}
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [10**6, 0])
+def test_boxes_inside_articles_are_template_but_copied_ones_are_not(spark, most):
+    box = "<div><b>About the author</b> writes here</div>"
+    rows = [(n, f"http://h.example/{n}", f"<article><p>A text of its own, number {n}</p>{box}</article>", "") for n in range(8)]
+    copied = "<article><p>The same news on many pages</p><div>with a part of its own</div></article>"
+    rows += [(n, f"http://h.example/{n}", f"<div>{n}</div>{copied}", "") for n in range(20, 30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    got = {r.page_id: r.text for r in main_text.extract(pages, most=most).collect()}
+    assert got == {
+        n: f"A text of its own, number {n}" if n < 20 else "The same news on many pages\nwith a part of its own" for n, *_ in rows
+    }
+
+
+@pytest.mark.parametrize("page", ["<div><a href=x>" * 20000, '<p title="' * 20000, "<p a=\"'>" * 20001, "<b></i>" * 40000, "<div>" * 40000 + "x"])
+def test_broken_pages_take_no_longer(page):
+    start = time.perf_counter()
+    main_text.main_text(page, "h", lambda key: False)
+    assert time.perf_counter() - start < 3
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, docs, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     left = docs.drop("source").withColumnRenamed("row", "source")
