@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 
 import tiktoken
 import tokenizers
@@ -36,12 +37,18 @@ class ByteBpe:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
         self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.slow = tokenizers.Tokenizer.from_str(tokenizer_json)
-        self.slow.encode_special_tokens = self.plain = plain
+        self.plain, self.source = plain, tokenizer_json
         self.pieces = [b""] * (max([*ranks.values(), *special.values()]) + 1)
         for piece, i in [*ranks.items(), *((text.encode(), i) for text, i in special.items())]:
             self.pieces[i] = piece
 
+    @cached_property
+    def slow(self) -> tokenizers.Tokenizer:
+        """The library's own encoder, which takes much more memory and is rarely needed."""
+        tokenizer = tokenizers.Tokenizer.from_str(self.source)
+        tokenizer.encode_special_tokens = self.plain
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) > LONG_TEXT:
             return self.slow.encode(text, add_special_tokens=False).ids

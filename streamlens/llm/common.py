@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from streamlens.sources.tables import shared_dir
 
 # Text bytes that one vectorised step works on; bounds a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 # The same for steps that work on a slice's distinct words, which larger slices share more of.
-WORD_SLICE_BYTES = 12_000_000
+WORD_SLICE_BYTES = 6_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -28,15 +28,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.Table]:
-    """Split Arrow batches so that a slice holds about ``limit`` bytes of ``column`` (or one row)."""
+    """Split Arrow batches so that a slice holds about ``limit`` bytes of ``column`` (or one row).
+
+    In a column of lists, an item counts as 8 bytes.
+    """
     for batch in batches:
         table = pa.table(batch)
-        sizes = pa.compute.fill_null(pa.compute.binary_length(table[column]), 0).to_numpy()
+        lists = pa.types.is_list(table[column].type)
+        sizes = pa.compute.list_value_length(table[column]) if lists else pa.compute.binary_length(table[column])
+        sizes = pa.compute.fill_null(sizes, 0).to_numpy().astype(np.int64) * (8 if lists else 1)
         block = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = np.flatnonzero(np.diff(block)) + 1
         for lo, hi in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
             if hi > lo:
                 yield table.slice(lo, hi - lo)
+        # Python workers live on between tasks; what they keep adds up.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

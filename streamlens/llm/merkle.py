@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.common import checkpointed
+from streamlens.operators.scan import ordered_parts
 from streamlens.sources.tables import broadcast_checked, fresh_dir
 
 # Neighbours that become one node, and levels that one task climbs within a block of neighbours.
@@ -46,30 +47,10 @@ def digest(parts: list[str]) -> str:
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
-def ordered(rows: DataFrame, group: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``rows`` written in order, and where each task's part of a group begins.
-
-    Rows get an ascending number ``at``. The second table holds ``group, part, first`` (its
-    least ``at``), ``before`` (rows of the group in earlier parts) and ``size`` (in all parts);
-    a large group is spread over many parts.
-    """
-    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "leaves")
-    columns = [group, *order, "_row"]
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    sliced = numbered.repartitionByRange(*columns).sortWithinPartitions(*columns).drop("_row")
-    sliced.withColumn("at", F.monotonically_increasing_id()).write.parquet(path)
-    stored = spark.read.parquet(path).withColumn("part", F.shiftright("at", 33))
-    parts = stored.groupBy(group, "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    same = Window.partitionBy(group)
-    earlier = same.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
-    return stored, checkpointed(parts.select(group, "part", "first", before.alias("before"), F.sum("n").over(same).alias("size")))
-
-
 def numbered_leaves(leaves: DataFrame) -> DataFrame:
     """``leaves`` with their ``unit``, source number ``tree`` of ``trees``, and ``place`` among the source's ``size`` leaves."""
-    stored, parts = ordered(leaves, "source", ["doc_id", "leaf"])
-    names, starts = ordered(parts.select("source").distinct().withColumn("all", F.lit(0)), "all", ["source"])
+    stored, parts = ordered_parts(leaves, "source", ["doc_id", "leaf"])
+    names, starts = ordered_parts(parts.select("source").distinct().withColumn("all", F.lit(0)), "all", ["source"])
     starts = starts.select(F.col("part").alias("p"), "first", "before", F.col("size").alias("trees"))
     sources = names.join(broadcast_checked(starts), F.col("part") == F.col("p")).select(
         F.col("source").alias("name"), (F.col("before") + F.col("at") - F.col("first")).alias("tree"), "trees"

@@ -168,11 +168,11 @@ def measured(aligned: DataFrame, counts: DataFrame, most: int) -> DataFrame:
         link, n, best = (table[c].to_numpy() for c in ("link", "n", "best"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lists = batch["links"]
+            for rows in text_slices(batches, "links"):
+                lists = rows["links"].combine_chunks()
                 at, sizes = np.searchsorted(link, lists.flatten().to_numpy()), lists.value_lengths().to_numpy()
                 extra = [pa.array(sums(best[at].astype(np.int64), sizes)), pa.array(sums(n[at], sizes))]
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in own), *extra], names=[*own, "n_best", "count_sum"])
+                yield pa.RecordBatch.from_arrays([*(rows[c].combine_chunks() for c in own), *extra], names=[*own, "n_best", "count_sum"])
 
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if f.name != "links")
         return aligned.select(*own, "links").mapInArrow(run, f"{kinds}, n_best long, count_sum long")
