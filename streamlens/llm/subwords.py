@@ -87,7 +87,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "piece_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(model)
-        for rows in text_slices(batches, text, WORD_SLICE_BYTES):
+        for rows in text_slices(batches, text, WORD_SLICE_BYTES // 2):
             column = pa.concat_arrays(rows[text].chunks).cast(pa.large_string())
             mark, glue = pa.scalar(SPACE, pa.large_string()), pa.scalar("", pa.large_string())
             marked = pc.binary_join_element_wise(mark, pc.replace_substring(pc.fill_null(column, ""), " ", SPACE), glue)
@@ -124,14 +124,14 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "piece_ids", to: str = "
             raw[i] = bytes([byte])
         sizes = np.array([len(r) for r in raw])
         starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(raw), np.uint8)
-        for batch in batches:
-            lists = batch.column(ids)
+        for rows in text_slices(batches, ids):
+            lists = pa.concat_arrays(rows[ids].chunks)
             piece, row = lists.flatten().to_numpy(zero_copy_only=False), pc.list_parent_indices(lists).to_numpy()
             text = pool[ranges(starts[piece], sizes[piece])].tobytes()
-            ends = np.append(0, np.cumsum(np.bincount(row, sizes[piece], len(batch)))).astype(np.int64)
+            ends = np.append(0, np.cumsum(np.bincount(row, sizes[piece], len(rows)))).astype(np.int64)
             valid = lists.is_valid().to_pylist()
             texts = [text[a + 1 : b].decode(errors="replace") if v else None for a, b, v in zip(ends, ends[1:], valid, strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, to])
+            yield from rows.append_column(to, pa.array(texts, pa.string())).combine_chunks().to_batches()
 
     return base.mapInArrow(run, StructType([*base.schema.fields]).add(to, "string"))
 
