@@ -24,8 +24,11 @@ from streamlens.llm.components import components
 from streamlens.llm.shingles import mix, shingle_sets, shingles
 from streamlens.sources.tables import read_table
 
-# Shingle counts are kept by the leading bits of the hash: 1 MB for any corpus.
-COUNT_BITS = 18
+# Shingle counts are kept by the leading bits of the hash: 4 MB for any corpus. With fewer, frequent
+# shingles hide among the many rare ones of a slot, and lists get longer.
+COUNT_BITS = 22
+# The counts that each byte of the table stands for.
+COUNTS = np.exp2(np.arange(256) / 8) - 1
 # Sets up to this size may be light.
 LIGHT = 64
 # Longer texts are left out when costs are estimated, as their sets are rarely light.
@@ -43,7 +46,7 @@ def slot(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of the whole corpus fall in each slot."""
+    """How many shingles of the whole corpus fall in each slot, as a place in ``COUNTS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2**COUNT_BITS, np.int64)
@@ -52,7 +55,9 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         yield packed_rows("counts", [total])
 
     total = merged(docs.select("text").mapInArrow(count, "counts binary"), np.add, "i8")
-    return np.zeros(2**COUNT_BITS, np.int64) if total is None else total
+    if total is None:
+        return np.zeros(2**COUNT_BITS, np.uint8)
+    return np.minimum(255, np.round(8 * np.log2(1.0 + total))).astype(np.uint8)
 
 
 def first_shingles(values: np.ndarray, counts: np.ndarray, percent: int, shared: int) -> np.ndarray:
@@ -70,7 +75,7 @@ def pair_keys(first: np.ndarray) -> np.ndarray:
 
 def light_boundary(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> int:
     """The set size up to which indexing pairs of shingles costs less than scanning lists."""
-    expected = counts.sum() / len(counts)
+    expected = COUNTS[counts].mean()
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, LIGHT + 1))
@@ -80,7 +85,7 @@ def light_boundary(docs: DataFrame, counts: np.ndarray, size: int, percent: int)
                 if 0 < n <= LIGHT:
                     first = first_shingles(values[lo : lo + n], counts, percent, 1)
                     pairs = (len(first) + 1) * len(first) // 2
-                    total[:, n] += pairs, len(first) + np.maximum(0, counts[slot(first)] - 2 * expected).sum()
+                    total[:, n] += pairs, len(first) + np.maximum(0, COUNTS[counts[slot(first)]] - 2 * expected).sum()
         yield packed_rows("cost", [total.ravel()])
 
     short = docs.select("text").where(F.octet_length("text") <= LIGHT_BYTES)
@@ -182,26 +187,29 @@ def unpack_set(packed: bytes) -> np.ndarray:
     return (np.frombuffer(packed, "<u4", n).astype(np.int64) << 8) | np.frombuffer(packed, "u1", n, 4 * n)
 
 
-def listed_sets(docs: DataFrame, index: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    """``node, n, wide, values``: size, wide sketch and the whole shingle set of every node in ``lists``."""
-    owners = index.select("doc_id", "node").join(lists.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+def owned_sets(docs: DataFrame, owners: DataFrame, size: int, whole: bool) -> DataFrame:
+    """``node, n, data`` for every node in ``owners`` (``doc_id, node``) and few others, from the texts of these documents.
+
+    ``data`` is the whole set or its wide sketch. A node that has several documents may come more than once.
+    """
     wanted = id_filter(owners.select("doc_id").dropna())
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             ids = rows["doc_id"].to_numpy()
             known = ~np.isnan(ids) if ids.dtype.kind == "f" else np.ones(len(ids), bool)
             rows = rows.filter(pa.array(~known | may_pass(wanted, np.where(known, ids, 0).astype(np.int64))))
             if len(rows):
                 values, starts = shingle_sets(rows["text"], size)
-                packed = [pack_set(values[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
-                wide = [row.tobytes() for row in parity(values, starts, WIDE)]
+                if whole:
+                    data = [pack_set(values[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
+                else:
+                    data = [row.tobytes() for row in parity(values, starts, WIDE)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes(values, starts)), pa.array(np.diff(starts)), pa.array(wide, pa.binary()), pa.array(packed, pa.binary())],
-                    names=["node", "n", "wide", "values"],
+                    [pa.array(nodes(values, starts)), pa.array(np.diff(starts)), pa.array(data, pa.binary())], names=["node", "n", "data"]
                 )
 
-    return docs.mapInArrow(whole, "node long, n long, wide binary, values binary")
+    return docs.mapInArrow(measure, "node long, n long, data binary")
 
 
 def candidates(
@@ -253,8 +261,11 @@ def paired(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return sets.mapInArrow(needed, sets.schema)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the node pairs ``a, b`` whose whole sets have at least ``percent`` similarity."""
+def similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the node pairs ``a, b`` whose whole sets have at least ``percent`` similarity.
+
+    Wide sketches rule out most pairs; whole sets are made from the texts of the others only.
+    """
     pairs = checkpointed(pairs)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +275,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = (100 + percent) * differ <= (100 - percent) * batch["n"].to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    some = paired(sets.select("node", "n", "wide"), pairs)
+    some = paired(sketches, pairs)
     x, y = some.toDF("a", "n_a", "x"), some.toDF("b", "n_b", "y")
     sketched = pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y")
     pairs = checkpointed(sketched.mapInArrow(near, "a long, b long"))
@@ -279,7 +290,9 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    some = paired(sets.select("node", "values"), pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    some = owned_sets(docs, owners.join(ends, "node", "left_semi"), size, whole=True).select("node", "data")
+    some = checkpointed(paired(some, pairs).dropDuplicates(["node"]))
     x, y = some.toDF("a", "x"), some.toDF("b", "y")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -299,12 +312,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     boundary = light_boundary(docs, counts, size, percent)
     index = checkpointed(indexed(docs, counts, boundary, size, percent))
     lists = checkpointed(shared_lists(index))
-    sets = checkpointed(listed_sets(docs, index, lists, size))
     listed = lists.select("node").distinct()
+    owners = checkpointed(index.select("doc_id", "node").join(listed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    sketches = checkpointed(owned_sets(docs, owners, size, whole=False).dropDuplicates(["node"]))
     details = checkpointed(index.drop("doc_id", "keys").dropDuplicates(["node"]).join(listed, "node", "left_semi"))
     links, labels = None, None
     for turn, leaders in enumerate([*LEADERS, None]):
-        found = similar(candidates(lists, details, labels, leaders, turn, percent), sets, percent)
+        found = similar(candidates(lists, details, labels, leaders, turn, percent), sketches, docs, owners, size, percent)
         links = checkpointed(found if links is None else links.unionByName(found))
         labels = components(links)
     group = F.coalesce("component", "node")
