@@ -49,7 +49,7 @@ def shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]
     words, row = word_hashes(texts)
     counts = np.bincount(row, minlength=len(texts))
     values = words * _PLACES[0]
-    for k in range(1, size):
+    for k in range(1, min(size, len(words))):
         same = row[k:] == row[: len(row) - k]
         values[: len(words) - k] += np.where(same, words[k:] * _PLACES[k], np.uint64(0))
     place = np.arange(len(words)) - (np.cumsum(counts) - counts)[row]

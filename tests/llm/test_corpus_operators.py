@@ -88,6 +88,11 @@ def test_similar_groups_equal_all_pairs(docs, none, texts, size, percent):
     assert jaccard_join.similar_groups(none, size, percent).count() == 0
 
 
+def test_similar_groups_of_very_few_words(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "A b"), (3, "c"), (4, None)], "doc_id long, text string").coalesce(1)
+    assert ordered(jaccard_join.similar_groups(docs).collect()) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 0, 4)]
+
+
 def test_lists_of_repeated_rows_stay_apart(spark):
     # Two lists with the same ends and another member between them; every row occurs twice.
     rows = [(1, 1, [10, 20]), (2, 2, [10]), (3, 3, [20]), (9, 9, [10, 20])] * 2
