@@ -8,7 +8,9 @@ is matched to the latest input of the same key with ``in_ms <= out_ms``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import age_years, decimal_int, floor_div, local_date
@@ -120,8 +122,7 @@ def audit_ages(latency: DataFrame, zone: str = "UTC") -> DataFrame:
     and carry the output ``value`` text and ``timestamp``.
     """
     rows = latency.where(F.col("matched") & F.col("value").isNotNull())
-    expected = age_years(F.col("in_birth"), local_date(F.col("timestamp"), zone), zone)
-    reported = decimal_int(F.col("value"))
+    reported, expected = _ages(zone)
     return rows.select(
         "partition",
         "offset",
@@ -132,6 +133,43 @@ def audit_ages(latency: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def _ages(zone: str) -> tuple[Column, Column]:
+    """The reported and the recomputed age of a matched output."""
+    return decimal_int(F.col("value")), age_years(F.col("in_birth"), local_date(F.col("timestamp"), zone), zone)
+
+
+def daily_report(received: DataFrame, outputs: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per calendar day in ``zone`` of the records' own times: what came in, what went out, and what is wrong with it.
+
+    ``received`` holds every input (``partition, offset, key, in_ms, timestamp, birthDate,
+    valid``), ``outputs`` every output (``partition, offset, key, value, out_ms, timestamp``).
+    Returns ``day, inputs, invalid, unanswered, outputs, misses, wrong_ages``: inputs that
+    can't be read or that no output follows, and outputs that no input precedes or whose age
+    is not the input's. Days without records give no row.
+    """
+    valid = received.where("valid")
+    reported, expected = _ages(zone)
+    right = F.coalesce(reported == expected, F.lit(False))
+    count = {
+        "inputs": F.lit(True),
+        "invalid": ~F.col("valid"),
+        "unanswered": F.lit(True),
+        "outputs": F.lit(True),
+        "misses": ~F.col("matched"),
+        "wrong_ages": F.col("matched") & F.col("value").isNotNull() & ~right,
+    }
+
+    def daily(df: DataFrame, *names: str) -> DataFrame:
+        day = local_date("timestamp", zone).alias("day")
+        return df.groupBy(day).agg(*[F.count_if(count[n]).alias(n) for n in names])
+
+    late = unanswered(valid, outputs).withColumn("timestamp", F.timestamp_millis("in_ms"))
+    matched = match_outputs(outputs, valid, with_birth=True)
+    parts = [daily(received, "inputs", "invalid"), daily(late, "unanswered"), daily(matched, "outputs", "misses", "wrong_ages")]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return days.groupBy("day").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in count])
+
+
 def latest_per_key(inputs: DataFrame) -> DataFrame:
     """Per key: time, partition and offset of the latest input, and the input count.
 
@@ -187,6 +225,7 @@ def top_keys(inputs: DataFrame, n: int = 20) -> DataFrame:
 
 __all__ = [
     "audit_ages",
+    "daily_report",
     "distinct_keys_per_day",
     "hourly_quantiles",
     "hourly_summary",

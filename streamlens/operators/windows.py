@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions import epoch_ms, utf8_text, window_start_ms
+from streamlens.functions import epoch_ms, floor_div, utf8_text, window_start_ms
 from streamlens.operators.scan import position_in_group, running_aggregate
 
 TEN_SECONDS_MS = 10_000
@@ -163,3 +163,18 @@ def grace_losses(records: DataFrame, arrivals: DataFrame, grace_seconds: Sequenc
         for g in grace_seconds
     ]
     return totals.select(F.inline(F.array(*rows)))
+
+
+def outages(df: DataFrame, every_ms: int = 1_000) -> DataFrame:
+    """Longest stretches of time without a keyed record, where one is due every ``every_ms``: ``start_ms, end_ms, missing``.
+
+    Periods are epoch-aligned. Those before the first keyed record and after the last one don't
+    count. ``end_ms`` is where the next period with a record begins.
+    """
+    periods = df.where(F.col("key").isNotNull()).select(floor_div(epoch_ms("timestamp"), every_ms).alias("period")).distinct()
+    seen = running_aggregate(periods, [], ["period"], "period", "before", "max", inclusive=False)
+    return seen.where("period > before + 1").select(
+        ((F.col("before") + 1) * every_ms).alias("start_ms"),
+        (F.col("period") * every_ms).alias("end_ms"),
+        (F.col("period") - F.col("before") - 1).alias("missing"),
+    )

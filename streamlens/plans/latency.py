@@ -9,7 +9,7 @@ from streamlens.functions import epoch_ms, full_name, utf8_text
 from streamlens.operators import latency as L
 from streamlens.plans.ages import decoded_persons_json
 from streamlens.sources.json_codec import decode_person_json
-from streamlens.sources.tables import spread, table_path
+from streamlens.sources.tables import shared_dir, spread, table_path
 from streamlens.sources.topics import read_topic
 
 
@@ -85,6 +85,16 @@ def age_output_audit(spark: SparkSession, base: str) -> DataFrame:
     return L.audit_ages(matched)
 
 
+def daily_ages_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: records that the ages job received, could not read or never answered, and its results, unmatched and wrong ones."""
+    shared_dir(spark)
+    received = decoded_persons_json(spark, base).select(
+        "partition", "offset", full_name("firstName", "lastName").alias("key"), epoch_ms("timestamp").alias("in_ms"), "timestamp", "birthDate", "valid"
+    )
+    # Payloads are decoded once for all three uses.
+    return L.daily_report(received.checkpoint(eager=True), age_outputs(spark, base))
+
+
 def latest_input_per_name(spark: SparkSession, base: str) -> DataFrame:
     """The monitor's lookup table: time and position of each name's latest valid input."""
     return L.latest_per_key(person_inputs(spark, base))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from streamlens.schemas import PERSON_FIELDS, SCHEMA_REGISTRY
 from streamlens.sources.avro_codec import decode_person_avro, null_field, with_person_avro
 from streamlens.operators.records import label_ticks
 from streamlens.sources.json_codec import decode_person_json, person_json
-from streamlens.sources.tables import read_table, spread, table_path
+from streamlens.sources.sinks import path_exists
+from streamlens.sources.tables import fresh_dir, read_table, spread, table_path
 from streamlens.sources.topics import append_topic, read_topic, to_records
 
 
@@ -121,6 +124,44 @@ def run_publish_persons(
     append_topic(to_records(ok, None, "_payload"), topic)
 
 
+def new_persons(persons: DataFrame, published: DataFrame) -> DataFrame:
+    """Persons with a birth date that equal none of ``published``, and of equal ones only that with the least ``person_id``.
+
+    Persons are equal when all five fields are, nulls included, with birth dates cut to the
+    millisecond, as topics hold them. Both sides meet in one aggregate, so copies are merged
+    before the shuffle.
+    """
+    fields = [F.timestamp_millis(F.unix_millis(f)).alias(f) if f == "birthDate" else f for f in PERSON_FIELDS]
+    wanted = persons.where(F.col("birthDate").isNotNull()).select("person_id", *fields, F.lit(False).alias("known"))
+    known = published.select(F.lit(None).cast("long").alias("person_id"), *fields, F.lit(True).alias("known"))
+    people = wanted.unionByName(known).groupBy(*PERSON_FIELDS).agg(F.min("person_id").alias("person_id"), F.max("known").alias("known"))
+    return people.where(~F.col("known")).select("person_id", *PERSON_FIELDS)
+
+
+def run_publish_new_persons(spark: SparkSession, persons: DataFrame, topic: str, others: Sequence[str] = ()) -> bool:
+    """Append those persons to a JSON topic that neither it nor ``others`` hold; returns whether there were any."""
+    topics = [t for t in (topic, *others) if path_exists(spark, t)]
+    published = persons.select(*PERSON_FIELDS).limit(0)
+    if topics:
+        records = reduce(DataFrame.unionByName, [read_topic(spark, t) for t in topics])
+        published = decode_person_json(spread(records)).where(F.col("valid"))
+    new = new_persons(persons, published).checkpoint(eager=True)
+    if new.isEmpty():
+        return False
+    append_topic(to_records(new, None, person_json(), keep=["person_id"]), topic)
+    return True
+
+
+def publish_new_persons(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the roster persons who were not on the persons topic yet, after two runs; the second one adds none."""
+    topic, roster = f"{fresh_dir(spark, 'new-persons')}/persons", person_roster(spark, base)
+    while run_publish_new_persons(spark, roster, topic, [table_path(base, "person_json_topic")]):
+        pass
+    columns = "person_id long, key binary, value binary"
+    sent = spark.read.schema(columns).parquet(topic) if path_exists(spark, topic) else spark.createDataFrame([], columns)
+    return sent.select("person_id", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def synthetic_persons(spark: SparkSession, base: str, seed: int = 42, as_of: date = AS_OF) -> DataFrame:
     """Synthetic persons, as many as the roster has rows (only its count is read)."""
     n = person_roster(spark, base).count()

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions import local_date
+from streamlens.functions import full_name, local_date
+from streamlens.operators.history import key_history
 from streamlens.operators.views import key_states, merge_key_states, visible_view
 from streamlens.plans.ages import decoded_persons_json
 from streamlens.plans.publish import decoded_persons_avro
@@ -110,3 +111,9 @@ def ingest_persons(spark: SparkSession, base: str) -> DataFrame:
     target = fresh_dir(spark, "persons")
     run_ingest_persons(spark, base, f"{target}/table", f"{target}/quarantine")
     return spark.read.parquet(f"{target}/table").select(*PERSON_TABLE_COLUMNS)
+
+
+def person_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which birth date, city and IP address each name had, and from when to when, by both person topics."""
+    valid = decoded_person_records(spark, base).where(F.col("valid")).withColumn("key", full_name("firstName", "lastName"))
+    return key_history(valid, ["birthDate", "city", "ipAddress"], ["topic", "partition", "offset"])

@@ -97,6 +97,14 @@ SELECT "partition", "offset", "timestamp", make_timestamptz(mb * 1000) AS max_be
 FROM seen WHERE ms < mb
 """
 
+# DuckDB statement of the stretches of seconds that lack a keyed record.
+TICK_OUTAGES_SQL = """
+WITH s AS (SELECT DISTINCT epoch_ms("timestamp") // 1000 AS second FROM event_topic WHERE key IS NOT NULL),
+g AS (SELECT second, lag(second) OVER (ORDER BY second) AS before FROM s)
+SELECT (before + 1) * 1000 AS start_ms, second * 1000 AS end_ms, second - before - 1 AS missing
+FROM g WHERE second > before + 1
+"""
+
 
 def events_topic(spark: SparkSession, base: str) -> DataFrame:
     """The events topic snapshot with the record envelope."""
@@ -150,6 +158,11 @@ def late_ticks(spark: SparkSession, base: str) -> DataFrame:
     return late_records(events_topic(spark, base))
 
 
+def tick_outages(spark: SparkSession, base: str) -> DataFrame:
+    """When the producers that send a tick each second were silent, and how many ticks are missing."""
+    return W.outages(events_topic(spark, base))
+
+
 def event_label_audit(spark: SparkSession, base: str) -> DataFrame:
     """Each tick's payload label checked against its record key and time."""
     return audit_tick_labels(events_topic(spark, base))

@@ -23,6 +23,7 @@ def base(request, data_root):
         (W.window_counts_hourly, W.WINDOW_COUNTS_HOURLY_SQL),
         (W.window_counts_distinct_records, W.WINDOW_COUNTS_DISTINCT_RECORDS_SQL),
         (W.late_ticks, W.LATE_TICKS_SQL),
+        (W.tick_outages, W.TICK_OUTAGES_SQL),
         (R.retry_duplicates, R.RETRY_DUPLICATES_SQL),
         (R.topic_text, R.TOPIC_TEXT_SQL),
     ],
