@@ -7,8 +7,9 @@ dictionary; most of it is settled at once: a phrase that recurs with all its win
 repeated text, one whose text after the trigger is unique has no repeated window. Only
 dictionary phrases that share what follows the trigger but differ elsewhere, the ends of
 repeats, are brought together and their suffixes put in order to find where the repeat ends.
-Where very many phrases share it, their windows are counted one by one instead, so that no task
-holds all places of a common passage.
+Where very many phrases share it, windows are counted instead, so that no task holds all places
+of a common passage. Only windows that a fixed-size filter has seen twice are counted, and each
+place then asks for its first and last repeated window alone, as all of its windows overlap.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.llm.common import checkpointed, id_filter, may_pass, ranges, text_bytes, text_slices
+from streamlens.llm.common import FILTER_BITS, checkpointed, filter_slots, id_filter, may_pass, merged, packed_rows, ranges, text_bytes, text_slices
 from streamlens.llm.shingles import mix
 from streamlens.sources.tables import read_table
 
@@ -31,6 +33,8 @@ STEP_BYTES = 500_000
 PLACE = np.uint64(2**28 - 1)
 # Dictionary phrases with the same text after the trigger that one task may compare.
 TOGETHER = 1000
+# Tasks that rows with one very frequent key are dealt to, as a power of two.
+SALT_BITS = 5
 # Odd multipliers that join two hashes of 8, 16, 32, ... bytes.
 JOIN = np.random.default_rng(20240315).integers(0, 2**64, 32, np.uint64) | np.uint64(1)
 
@@ -224,15 +228,98 @@ def common_ends(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
                 )
 
     places = checkpointed(docs.mapInArrow(windows, "row long, first long, hashes array<long>"))
-    each = places.select("row", "first", F.posexplode("hashes").alias("at", "hash"))
-    repeated = checkpointed(each.groupBy("hash").count().where("count > 1"))
-    often = F.broadcast(repeated.where(F.col("count") > TOGETHER).select("hash"))
-    seldom = repeated.where(F.col("count") <= TOGETHER).select("hash")
-    others = passing(each.join(often, "hash", "left_anti"), "hash", id_filter(seldom))
-    hits = each.join(often, "hash", "left_semi").unionByName(others.join(seldom, "hash", "left_semi"))
-    return hits.groupBy("row", "first").agg(F.min("at").alias("low"), F.max("at").alias("high")).select(
-        "row", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")
-    )
+    twice = seen_twice(places)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, "hashes", STEP_BYTES):
+            hashes = pa.compute.list_flatten(rows["hashes"]).to_numpy()
+            found, n = np.unique(hashes[may_pass(twice, hashes)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["hash", "n"])
+
+    repeated = checkpointed(places.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"))
+    passes = id_filter(repeated.select("hash"))
+    frequent = id_filter(repeated.where(F.col("n") > TOGETHER).select("hash"))
+
+    def candidates(some: DataFrame, ends_only: bool) -> DataFrame:
+        """Windows that the filter lets pass: those of a place, or just its first and last one."""
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in text_slices(batches, "hashes", STEP_BYTES):
+                hashes = pa.compute.list_flatten(rows["hashes"]).to_numpy()
+                sizes = pa.compute.list_value_length(rows["hashes"]).to_numpy().astype(np.int64)
+                hit = np.flatnonzero(may_pass(passes, hashes))
+                owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
+                if ends_only and len(hit):
+                    border = owner[1:] != owner[:-1]
+                    keep = np.append(True, border) | np.append(border, True)
+                    hit, owner = hit[keep], owner[keep]
+                start = rows["first"].to_numpy()[owner] + hit - (np.cumsum(sizes) - sizes)[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows["row"].to_numpy()[owner]), pa.array(rows["first"].to_numpy()[owner]), pa.array(start), pa.array(hashes[hit])],
+                    names=["row", "first", "start", "hash"],
+                )
+
+        return some.mapInArrow(pick, "row long, first long, start long, hash long")
+
+    known = repeated.select("hash", F.lit(True).alias("known"))
+    asked = checkpointed(salted_join(candidates(places, True), known, ["hash"], frequent, "left"))
+    hits, wrong = asked.where("known"), asked.where("known IS NULL")
+    if not wrong.isEmpty():
+        # The filter was wrong about a first or last window, so all windows of that place are looked up.
+        unclear = place_filter(wrong)
+
+        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_pass(unclear, place_id(batch["row"].to_numpy(), batch["first"].to_numpy()))))
+
+        rest = candidates(places.mapInArrow(again, places.schema), False)
+        hits = hits.unionByName(salted_join(rest, known, ["hash"], frequent, "inner"))
+    return hits.select("row", "start", (F.col("start") + length).alias("end"))
+
+
+def seen_twice(places: DataFrame) -> np.ndarray:
+    """A filter that lets every hash pass that occurs more than once in the lists ``hashes``, and few others."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(2**FILTER_BITS, np.uint8)
+        for rows in text_slices(batches, "hashes", STEP_BYTES):
+            slots, n = np.unique(filter_slots(pa.compute.list_flatten(rows["hashes"]).to_numpy()), return_counts=True)
+            seen[slots] = np.minimum(seen[slots] + n, 2)
+        if seen.any():
+            yield packed_rows("seen", [np.concatenate([np.packbits(seen > 0), np.packbits(seen > 1)])])
+
+    def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both = a | b
+        half = len(a) // 2
+        both[half:] |= a[:half] & b[:half]
+        return both
+
+    seen = merged(places.mapInArrow(mark, "seen binary"), combine, "u1")
+    size = 2**FILTER_BITS // 8
+    return np.zeros(size, np.uint8) if seen is None else seen[size:]
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], frequent: np.ndarray, how: str) -> DataFrame:
+    """Join on ``keys``, where ``left`` may hold very many rows with one key and ``right`` holds few.
+
+    ``frequent`` is a filter for the last key column's frequent ids. Their rows in ``left`` are
+    dealt to several tasks by ``row``, and those in ``right`` go to all of these.
+    """
+
+    def salt(df: DataFrame, copies: bool) -> DataFrame:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hot = may_pass(frequent, batch[keys[-1]].to_numpy())
+                if copies:
+                    sizes = np.where(hot, 2**SALT_BITS, 1)
+                    batch, salts = batch.take(pa.array(np.repeat(np.arange(len(hot)), sizes))), ranges(0 * sizes, sizes)
+                else:
+                    salts = np.where(hot, mix(batch["row"].to_numpy().astype(np.uint64)) >> np.uint64(64 - SALT_BITS), 0)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(salts.astype(np.int32))], names=[*batch.schema.names, "salt"])
+
+        return df.mapInArrow(add, StructType([*df.schema]).add("salt", "integer"))
+
+    return salt(left, False).join(salt(right, True), [*keys, "salt"], how).drop("salt")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -244,16 +331,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("n"), F.min_by("row", F.xxhash64("row", "first")).alias("row"), F.min_by("first", F.xxhash64("row", "first")).alias("first")
     )
     entries, phrase = checkpointed(entries), ["after", "whole"]
-    often = F.broadcast(entries.where(F.col("n") > TOGETHER).select(*phrase))
-    seldom = entries.where((F.col("n") > 1) & (F.col("n") <= TOGETHER)).select(*phrase)
-    settled = some.join(often, phrase, "left_semi").unionByName(some.join(often, phrase, "left_anti").join(seldom, phrase, "left_semi"))
+    frequent = id_filter(entries.where(F.col("n") > TOGETHER).select("whole"))
+    settled = salted_join(some, entries.where("n > 1").select(*phrase), phrase, frequent, "left_semi")
     settled = settled.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     open_ = entries.groupBy("after").agg(F.count("*").alias("phrases"), F.min("n").alias("least")).where("phrases > 1 AND least = 1")
-    open_ = checkpointed(open_)
-    crowded = F.broadcast(open_.where(F.col("phrases") > TOGETHER).select("after"))
-    few = entries.join(crowded, "after", "left_anti").join(open_.select("after"), "after", "left_semi")
-    spans = settled.unionByName(repeat_ends(docs, checkpointed(few.select("row", "first", "after")), length))
-    many = entries.join(crowded, "after", "left_semi")
+    open_ = checkpointed(open_.select("after", (F.col("phrases") > TOGETHER).alias("crowded")))
+    crowded = id_filter(open_.where("crowded").select("after"))
+    places = checkpointed(salted_join(entries.select("row", "first", "after"), open_, ["after"], crowded, "inner"))
+    spans = settled.unionByName(repeat_ends(docs, places.where("NOT crowded").drop("crowded"), length))
+    many = places.where("crowded")
     return spans if many.isEmpty() else spans.unionByName(common_ends(docs, many, length))
 
 
@@ -273,9 +359,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     affected = id_filter(spans.select("row").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in text_slices(batches):
             kept, removed, runs = [], [], []
-            for text, found in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            for text, found in zip(rows["text"].to_pylist(), rows["spans"].to_pylist(), strict=True):
                 raw, out, at, n = text.encode(), [], 0, 0
                 for start, end in sorted((s["start"], s["end"]) for s in found or ()):
                     if start > at or not n:
@@ -287,7 +373,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 removed.append(len(raw) - len(kept[-1]))
                 runs.append(n)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                [pa.concat_arrays(rows["doc"].chunks), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                 names=["doc", "kept", "n_removed", "n_spans"],
             )
 

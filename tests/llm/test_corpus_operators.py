@@ -120,6 +120,17 @@ def test_repeats_equal_a_count_of_all_strings(docs, none, texts, length):
     assert repeats.without_repeats(none, length).count() == 0
 
 
+def test_repeats_do_not_depend_on_filters_or_on_what_counts_as_common(docs, monkeypatch):
+    columns = ["doc.doc_id", "n_removed", "n_spans", "md5(kept)"]
+    want = ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect())
+    monkeypatch.setattr(repeats, "TOGETHER", 1)
+    assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
+    # As in a corpus so large that every place of a filter is taken.
+    monkeypatch.setattr(repeats, "id_filter", lambda ids: np.full(2**22, 255, np.uint8))
+    monkeypatch.setattr(repeats, "seen_twice", lambda places: np.full(2**22, 255, np.uint8))
+    assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
+
+
 def test_places_of_a_common_passage_are_spread_over_tasks(spark):
     rng, n = np.random.default_rng(5), 1500
     passage = rng.bytes(100).hex()
