@@ -5,7 +5,7 @@ begin, after optional white space, with one JSON object in standard syntax
 (double quotes only) whose field names are among the five person fields with
 exact case; text after the object is ignored. ``birthDate`` must be present
 and hold a date in one of the forms of :mod:`streamlens.functions.birthdate`.
-Other fields take a JSON string as is, or a number's text.
+Other fields take a JSON string as is, or a number's text as it was sent (``1.10`` stays ``1.10``).
 
 Everything runs as built-in expressions (``from_json``, ``json_object_keys``,
 ``try_parse_json``), so decoding stays inside whole-stage code generation.
@@ -93,11 +93,11 @@ def decode_person_json(df: DataFrame, value: str = "value", keep: list[str] | No
     staged = staged.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     ok = F.col("valid")
     decoded = F.struct(
-        F.when(ok, F.col("_p.firstName")).alias("firstName"),
-        F.when(ok, F.col("_p.lastName")).alias("lastName"),
+        F.when(ok, _sent_text("firstName")).alias("firstName"),
+        F.when(ok, _sent_text("lastName")).alias("lastName"),
         F.when(ok, F.col("_birth")).alias("birthDate"),
-        F.when(ok, F.col("_p.city")).alias("city"),
-        F.when(ok, F.col("_p.ipAddress")).alias("ipAddress"),
+        F.when(ok, _sent_text("city")).alias("city"),
+        F.when(ok, _sent_text("ipAddress")).alias("ipAddress"),
         ok.alias("valid"),
         F.col("reason"),
     )
@@ -108,6 +108,20 @@ def decode_person_json(df: DataFrame, value: str = "value", keep: list[str] | No
     return staged.select(*keep, F.inline(F.array(decoded)))
 
 
+def _sent_text(field: str) -> Column:
+    """A field's text, and for a number the digits of the payload itself.
+
+    The parser rewrites numbers (``1.10`` as ``1.1``, ``1e3`` as ``1000.0``). Only for fields that
+    look like a number is the payload searched for the text after the field's name, and that text
+    is taken if it is the same number.
+    """
+    parsed = F.col(f"_p.{field}")
+    sent = F.regexp_extract("_t", rf'(?s)^.*(?<!\\)"{field}"\s*:\s*([^\s,}}]+)', 1)
+    number = parsed.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")$')
+    same = sent.try_cast("double") == F.btrim(parsed, F.lit('"')).try_cast("double")
+    return F.when(number & same, sent).otherwise(parsed)
+
+
 def _well_formed(text: str) -> Column:
     """True when ``text`` is one well-formed JSON value (any kind) and nothing else.
 

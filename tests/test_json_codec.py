@@ -150,3 +150,15 @@ def test_full_name_key_in_lenient_job(spark, sf0001):
     )
     joined = out.join(decoded, ["partition", "offset"])
     assert joined.where(F.col("key") != F.col("name")).count() == 0
+
+
+def test_numbers_keep_the_text_they_were_sent_with(spark):
+    # Invented payloads: text of the city field, and what it decodes to.
+    cases = {
+        "1.10": "1.10", "1e3": "1e3", "1E+2": "1E+2", "-0": "-0", "-0.0": "-0.0", "0.1000": "0.1000", "1.0e-7": "1.0e-7", "7": "7", "1e400": "1e400",
+        "123456789012345678.123456789": "123456789012345678.123456789", "100000000000000000000000": "100000000000000000000000",
+        '"1.10"': "1.10", '"10", "firstName": 1e1': "10", '1e1, "city": "10"': "10", '"a\\"city\\": 5"': 'a"city": 5', "null": None,
+    }
+    rows = [(want, '{"ipAddress":"10.0","birthDate":"2000-01-01", "city" : %s}' % sent) for sent, want in cases.items()]
+    got = decode_person_json(spark.createDataFrame(rows, "want string, value string")).collect()
+    assert [(r.city, r.ipAddress, r.valid) for r in got] == [(r.want, "10.0", True) for r in got]
