@@ -127,7 +127,6 @@ def test_repeats_do_not_depend_on_filters_or_on_what_counts_as_common(docs, monk
     assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
     # As in a corpus so large that every place of a filter is taken.
     monkeypatch.setattr(repeats, "id_filter", lambda ids: np.full(2**22, 255, np.uint8))
-    monkeypatch.setattr(repeats, "seen_twice", lambda places: np.full(2**22, 255, np.uint8))
     assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
 
 
@@ -152,6 +151,25 @@ def test_places_of_a_common_passage_are_spread_over_tasks(spark):
     assert len(ends) >= n and max(ends.count(t) for t in set(ends)) < n / 2
 
 
+def test_ends_of_a_common_passage_are_found_without_all_of_their_windows(spark, monkeypatch):
+    rng, n, kept = np.random.default_rng(6), 100, []
+    passage = rng.bytes(500).hex()
+    docs = spark.createDataFrame([(i, rng.bytes(300).hex() + passage + rng.bytes(300).hex()) for i in range(n)], "row long, text string")
+
+    def counted(df):
+        df = df.checkpoint()
+        lists = [F.size(c) for c, kind in df.dtypes if kind.startswith("array")]
+        kept.append(df.select(sum(lists, F.lit(1)).alias("n")).agg(F.sum("n")).first()[0] or 0)
+        return df
+
+    monkeypatch.setattr(repeats, "TOGETHER", 10)
+    monkeypatch.setattr(repeats, "checkpointed", counted)
+    spans = repeats.repeated_spans(docs, 400).groupBy("row").agg(F.min("start"), F.max("end")).collect()
+    # Neighbouring text may start or end alike by chance.
+    assert len(spans) == n and all(590 < s[1] <= 600 and 1600 <= s[2] < 1610 for s in spans)
+    assert sum(kept) < 150 * n
+
+
 @pytest.mark.parametrize("targets", [None, {"s0": 3.0, "s1": 1.0}])
 def test_packed_pieces_cover_every_token_once(docs, none, texts, targets):
     from tokenizers import Tokenizer
