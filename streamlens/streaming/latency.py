@@ -7,14 +7,15 @@ reported as a miss.
 
 Names are dealt to a fixed number of groups, so that Python is called once per group and
 micro-batch and not once per name; only the names of a micro-batch are read from the state and written back. One
-group's rows of a micro-batch are handled together: bound the size of micro-batches with
-``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
+group's rows of a micro-batch are handled together, as 25 bytes each beside the distinct names:
+bound the size of micro-batches with ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ NAME_GROUPS = 64
 # The state store that keyed map state needs.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# What is kept of a micro-batch's rows while a group is handled.
+ROW = np.dtype([("name", "i4"), ("ms", "i8"), ("side", "i1"), ("partition", "i4"), ("offset", "i8")])
+# Stands for no input time.
+NEVER = np.iinfo(np.int64).min
+# Rows that are handed back to Spark at once.
+OUTPUT_ROWS = 10_000
+
 
 class LatestInputs(StatefulProcessor):
     """Matches outputs to inputs and keeps each name's latest input time."""
@@ -43,30 +51,52 @@ class LatestInputs(StatefulProcessor):
         self.last = handle.getMapState("last_input", "name string", "ms long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        table = pd.concat(list(rows), ignore_index=True)
-        is_input, named = table["side"] == 0, table["key"].notna()
-        known = {name: self.last.getValue((name,)) for name in table.loc[named, "key"].unique()}
-        earlier = pd.DataFrame([(name, value[0], 0) for name, value in known.items() if value], columns=["key", "ms", "side"])
-        inputs = pd.concat([table.loc[is_input & named, ["key", "ms", "side"]], earlier], ignore_index=True)
-        for name, ms in inputs.groupby("key")["ms"].max().items():
-            if not known[name] or known[name][0] < ms:
-                self.last.updateValue((name,), (int(ms),))
+        numbers: dict[str, int] = {}
+        table = np.concatenate([compact(frame, numbers) for frame in rows])
+        names = np.array([*numbers, None], object)  # without a name the number is -1
+        known = np.full(len(names), NEVER)
+        for name, number in numbers.items():
+            value = self.last.getValue((name,))
+            if value:
+                known[number] = value[0]
+        table = table[np.lexsort((table["side"], table["ms"], table["name"]))]
+        is_input = (table["side"] == 0) & (table["name"] >= 0)
+        latest = known.copy()
+        np.maximum.at(latest, table["name"][is_input], table["ms"][is_input])
+        for number in np.flatnonzero(latest > known):
+            self.last.updateValue((names[number],), (int(latest[number]),))
         # Latest input at or before each output, by name; inputs come first among equal times.
-        both = pd.concat([inputs, table[~is_input]], ignore_index=True).sort_values(["ms", "side"], kind="stable")
-        both["in_ms"] = both["ms"].where(both["side"] == 0).astype("Int64")
-        both["in_ms"] = both.groupby("key")["in_ms"].ffill()
-        out = both[both["side"] == 1]
-        yield pd.DataFrame(
-            {
-                "partition": out["partition"].astype("int32"),
-                "offset": out["offset"].astype("int64"),
-                "key": out["key"],
-                "out_ms": out["ms"].astype("int64"),
-                "in_ms": out["in_ms"],
-                "latency_ms": out["ms"].astype("Int64") - out["in_ms"],
-                "matched": out["in_ms"].notna(),
-            }
-        )
+        before = np.maximum.accumulate(np.where(is_input, np.arange(len(table)), -1))
+        outputs = np.flatnonzero(table["side"] == 1)
+        for start_at in range(0, len(outputs), OUTPUT_ROWS):
+            at = outputs[start_at : start_at + OUTPUT_ROWS]
+            out, last = table[at], table[before[at]]
+            same = (before[at] >= 0) & (last["name"] == out["name"])
+            earlier = known[out["name"]]
+            in_ms = np.maximum(np.where(same, last["ms"], NEVER), np.where(earlier <= out["ms"], earlier, NEVER))
+            missed = in_ms == NEVER
+            yield pd.DataFrame(
+                {
+                    "partition": out["partition"],
+                    "offset": out["offset"],
+                    "key": names[out["name"]],
+                    "out_ms": out["ms"],
+                    "in_ms": pd.arrays.IntegerArray(in_ms, missed),
+                    "latency_ms": pd.arrays.IntegerArray(np.where(missed, 0, out["ms"] - in_ms), missed),
+                    "matched": ~missed,
+                }
+            )
+
+
+def compact(frame: pd.DataFrame, numbers: dict[str, int]) -> np.ndarray:
+    """Rows as 25 bytes each, with a number for each name; new names are added to ``numbers``."""
+    codes, names = pd.factorize(frame["key"])
+    number = np.array([*[numbers.setdefault(name, len(numbers)) for name in names], -1])
+    out = np.empty(len(frame), ROW)
+    out["name"] = number[codes]
+    for column in ("ms", "side", "partition", "offset"):
+        out[column] = frame[column].astype("int64")
+    return out
 
 
 def tagged_stream(persons: DataFrame, ages: DataFrame) -> DataFrame:

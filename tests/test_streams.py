@@ -1,5 +1,8 @@
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from streamlens.plans import ages as A
@@ -132,3 +135,28 @@ def test_window_stream_restart_keeps_result(spark, sf0001, tmp_path):
     expected = W.window_counts(spark, sf0001)
     for got in (SW.current_counts(spark, updates), SW.read_counts_table(spark, table)):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_latency_groups_keep_rows_compact():
+    class Names(dict):
+        getValue = dict.get
+        updateValue = dict.__setitem__
+
+    n, chunk = 400_000, 10_000
+    group = SL.LatestInputs()
+    group.last = Names({("name 7",): (5,)})
+
+    def frames():
+        for lo in range(0, n, chunk):
+            i = np.arange(lo, lo + chunk)
+            names = [f"name {k}" for k in i // 2 % 1000]
+            yield pd.DataFrame({"key": names, "ms": i + 10, "side": (i % 2).astype("int32"), "partition": 0, "offset": i})
+
+    tracemalloc.start()
+    try:
+        matched = sum(int((out["latency_ms"] == 1).sum()) for out in group.handleInputRows((0,), frames(), None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert matched == n // 2 and group.last[("name 7",)] == (n - 2000 + 14 + 10,)
+    assert peak < 120 * n
