@@ -37,6 +37,8 @@ LIGHT_BYTES = 1024
 SKETCH = 8
 # The same for the wider sketch that candidates must pass before whole sets are moved.
 WIDE = 64
+# Slots of parity sketches that are counted at once, as very many short texts fit in a slice.
+SLOTS = 2**19
 # Leaders that each list entry is compared with, by round, before the last round takes all.
 LEADERS = (1, 32)
 
@@ -51,7 +53,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2**COUNT_BITS, np.int64)
         for rows in text_slices(batches):
-            total += np.bincount(slot(shingles(rows["text"], size)[0]), minlength=len(total))
+            np.add.at(total, slot(shingles(rows["text"], size)[0]), 1)
         yield packed_rows("counts", [total])
 
     total = merged(docs.select("text").mapInArrow(count, "counts binary"), np.add, "i8")
@@ -107,9 +109,13 @@ def nodes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def parity(values: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
     """For each set and each of 64 * ``words`` slots, whether an odd number of shingles falls in it."""
     n, width = len(starts) - 1, 64 * words
-    cell = np.repeat(np.arange(n), np.diff(starts)) * width + (values % np.uint64(width)).astype(np.int64)
-    odd = np.bincount(cell, minlength=n * width) & 1
-    return np.packbits(odd.astype(bool).reshape(n, width), axis=1).view(np.int64)
+    out, step = np.empty((n, words), np.int64), SLOTS // width
+    for lo in range(0, n, step):
+        some = starts[lo : lo + step + 1]
+        cell = np.repeat(np.arange(len(some) - 1), np.diff(some)) * width + (values[some[0] : some[-1]] % np.uint64(width)).astype(np.int64)
+        odd = np.bincount(cell, minlength=(len(some) - 1) * width) & 1
+        out[lo : lo + step] = np.packbits(odd.astype(bool).reshape(-1, width), axis=1).view(np.int64)
+    return out
 
 
 def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, percent: int) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -93,6 +94,18 @@ def test_similar_groups_of_very_few_words(spark):
     assert ordered(jaccard_join.similar_groups(docs).collect()) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 0, 4)]
 
 
+def test_sketches_of_many_small_sets_need_little_memory():
+    values, starts = np.arange(10_000, dtype=np.uint64), np.arange(10_001)
+    tracemalloc.start()
+    try:
+        sketch = jaccard_join.parity(values, starts, 64)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.bitwise_count(sketch.view(np.uint64)).sum(1).tolist() == [1] * 10_000
+    assert peak < 10 * sketch.nbytes
+
+
 def test_lists_of_repeated_rows_stay_apart(spark):
     # Two lists with the same ends and another member between them; every row occurs twice.
     rows = [(1, 1, [10, 20]), (2, 2, [10]), (3, 3, [20]), (9, 9, [10, 20])] * 2
