@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import checkpointed, id_filter, may_pass, merged, packed_rows, text_slices
+from streamlens.llm.common import checkpointed, id_filter, in_few_tasks, may_pass, merged, packed_rows, text_slices
 from streamlens.llm.components import components
 from streamlens.llm.shingles import mix, shingle_sets, shingles
 from streamlens.sources.tables import read_table
 
+# Text bytes that one vectorised step works on.
+STEP_BYTES = 1_000_000
 # Shingle counts are kept by the leading bits of the hash: 4 MB for any corpus. With fewer, frequent
 # shingles hide among the many rare ones of a slot, and lists get longer.
 COUNT_BITS = 22
@@ -51,12 +53,12 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many shingles of the whole corpus fall in each slot, as a place in ``COUNTS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2**COUNT_BITS, np.int64)
-        for rows in text_slices(batches):
-            np.add.at(total, slot(shingles(rows["text"], size)[0]), 1)
+        total = np.zeros(2**COUNT_BITS, np.uint32)
+        for rows in text_slices(batches, limit=STEP_BYTES):
+            np.add.at(total, slot(shingles(rows["text"], size)[0]), np.uint32(1))
         yield packed_rows("counts", [total])
 
-    total = merged(docs.select("text").mapInArrow(count, "counts binary"), np.add, "i8")
+    total = merged(in_few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), np.add, "u4")
     if total is None:
         return np.zeros(2**COUNT_BITS, np.uint8)
     return np.minimum(255, np.round(8 * np.log2(1.0 + total))).astype(np.uint8)
@@ -81,7 +83,7 @@ def light_boundary(docs: DataFrame, counts: np.ndarray, size: int, percent: int)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, LIGHT + 1))
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=STEP_BYTES):
             values, starts = shingle_sets(rows["text"], size)
             for n, lo in zip(np.diff(starts), starts, strict=False):
                 if 0 < n <= LIGHT:
@@ -91,7 +93,7 @@ def light_boundary(docs: DataFrame, counts: np.ndarray, size: int, percent: int)
         yield packed_rows("cost", [total.ravel()])
 
     short = docs.select("text").where(F.octet_length("text") <= LIGHT_BYTES)
-    total = merged(short.mapInArrow(cost, "cost binary"), np.add, "f8")
+    total = merged(in_few_tasks(short).mapInArrow(cost, "cost binary"), np.add, "f8")
     if total is None:
         return 0
     pairs, lists = total.reshape(2, -1)
@@ -122,7 +124,7 @@ def indexed(docs: DataFrame, counts: np.ndarray, boundary: int, size: int, perce
     """Each document's set as ``node`` (its hash), size ``n``, parity sketch and index ``keys``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=STEP_BYTES):
             values, starts = shingle_sets(rows["text"], size)
             sizes = np.diff(starts)
             sketch = parity(values, starts, SKETCH)
@@ -201,7 +203,7 @@ def owned_sets(docs: DataFrame, owners: DataFrame, size: int, whole: bool) -> Da
     wanted = id_filter(owners.select("doc_id").dropna())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=STEP_BYTES):
             ids = rows["doc_id"].to_numpy()
             known = ~np.isnan(ids) if ids.dtype.kind == "f" else np.ones(len(ids), bool)
             rows = rows.filter(pa.array(~known | may_pass(wanted, np.where(known, ids, 0).astype(np.int64))))

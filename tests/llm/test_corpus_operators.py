@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.llm import (
+    common,
     exact_dedup,
     hamming_search,
     jaccard_join,
@@ -106,6 +107,27 @@ def test_sketches_of_many_small_sets_need_little_memory():
     assert peak < 10 * sketch.nbytes
 
 
+def test_packing_a_vector_takes_no_copy_of_it():
+    vector = np.zeros(2**22, np.uint32)
+    common.packed_rows("counts", [vector[:1]])  # loads modules
+    tracemalloc.start()
+    try:
+        common.packed_rows("counts", [vector])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < vector.nbytes / 4
+
+
+def test_filters_of_many_partitions_take_few_vectors(spark, monkeypatch):
+    merged, partitions = common.merged, []
+    monkeypatch.setattr(common, "merged", lambda rows, *how: partitions.append(rows.rdd.getNumPartitions()) or merged(rows, *how))
+    packed = common.id_filter(spark.range(0, 1000, 1, 200))
+    assert partitions[0] <= common.LEAST_TASKS
+    assert common.may_pass(packed, np.arange(1000)).all()
+    assert common.may_pass(packed, np.arange(1000, 100_000)).mean() < 0.01
+
+
 def test_lists_of_repeated_rows_stay_apart(spark):
     # Two lists with the same ends and another member between them; every row occurs twice.
     rows = [(1, 1, [10, 20]), (2, 2, [10]), (3, 3, [20]), (9, 9, [10, 20])] * 2
