@@ -43,6 +43,8 @@ WIDE = 64
 SLOTS = 2**19
 # Leaders that each list entry is compared with, by round, before the last round takes all.
 LEADERS = (1, 32)
+# Likely partners in one component that a node is compared with in such a round.
+PARTNERS = 8
 
 
 def slot(values: np.ndarray) -> np.ndarray:
@@ -221,12 +223,13 @@ def owned_sets(docs: DataFrame, owners: DataFrame, size: int, whole: bool) -> Da
 
 
 def candidates(
-    lists: DataFrame, details: DataFrame, labels: DataFrame | None, leaders: int | None, turn: int, percent: int
+    lists: DataFrame, details: DataFrame, labels: DataFrame | None, leaders: int | None, percent: int
 ) -> DataFrame:
     """Node pairs ``a, b`` that share a list, may be similar and aren't linked yet.
 
-    With ``leaders``, an entry meets only so many others of its list, and each node keeps its
-    likeliest partner in each component; without, all pairs are returned.
+    With ``leaders``, an entry meets only so many others of its list, and each node keeps up to
+    ``PARTNERS`` of the likeliest in each component: at the edge of a group, sketches alone don't
+    tell which member is similar. Without ``leaders``, all pairs are returned.
     """
     if labels is None:
         details = details.withColumn("group", F.col("node"))
@@ -240,11 +243,14 @@ def candidates(
     if leaders is None:
         pairs = full.alias("a").join(full.alias("b"), apart & (F.col("a.node") < F.col("b.node")))
         return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    order = F.xxhash64("node", F.lit(turn))
+    # At first all lists of a group should have the same leader; later, different ones show a node more of the group.
+    order = F.xxhash64("node") if labels is None else F.xxhash64("node", "key")
     chosen = lists.groupBy("key", F.pmod(order, F.lit(leaders)).alias("part")).agg(F.min_by("node", order).alias("node"))
     pairs = full.alias("a").join(chosen.join(details, "node").alias("b"), apart)
-    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.group").alias("group"), differing().alias("differ"))
-    return pairs.groupBy("a", "group").agg(F.min_by("b", "differ").alias("b")).select("a", "b").distinct()
+    share = differing() / (F.col("a.n") + F.col("b.n"))
+    part = F.pmod(F.xxhash64("b.node"), F.lit(PARTNERS)).alias("part")
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.group").alias("group"), part, share.alias("differ"))
+    return pairs.groupBy("a", "group", "part").agg(F.min_by("b", "differ").alias("b")).select("a", "b").distinct()
 
 
 def differing() -> Column:
@@ -325,8 +331,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sketches = checkpointed(owned_sets(docs, owners, size, whole=False).dropDuplicates(["node"]))
     details = checkpointed(index.drop("doc_id", "keys").dropDuplicates(["node"]).join(listed, "node", "left_semi"))
     links, labels = None, None
-    for turn, leaders in enumerate([*LEADERS, None]):
-        found = similar(candidates(lists, details, labels, leaders, turn, percent), sketches, docs, owners, size, percent)
+    for leaders in (*LEADERS, None):
+        found = similar(candidates(lists, details, labels, leaders, percent), sketches, docs, owners, size, percent)
         links = checkpointed(found if links is None else links.unionByName(found))
         labels = components(links)
     group = F.coalesce("component", "node")

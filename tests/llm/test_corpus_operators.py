@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import (
     common,
+    components,
     exact_dedup,
     hamming_search,
     jaccard_join,
@@ -128,6 +129,25 @@ def test_filters_of_many_partitions_take_few_vectors(spark, monkeypatch):
     assert common.may_pass(packed, np.arange(1000, 100_000)).mean() < 0.01
 
 
+def test_a_node_at_the_edge_of_a_group_meets_several_members(spark):
+    # Node 0 shares ten lists with a group of 200 nodes.
+    lists = spark.range(2010).selectExpr("id % 10 AS key", "id div 10 AS node")
+    sketch = [f"0L AS s{k}" for k in range(jaccard_join.SKETCH)]
+    details = spark.range(201).selectExpr("id AS node", "100L AS n", *sketch)
+    labels = spark.range(1, 201).selectExpr("id AS node", "1L AS component")
+    pairs = jaccard_join.candidates(lists, details, labels, 2, 85).where("a = 0").collect()
+    assert 2 <= len({b for _, b in pairs}) == len(pairs) <= jaccard_join.PARTNERS
+
+
+@pytest.mark.parametrize("lot", [7, 10_000])
+def test_components_in_one_lot_and_in_many(spark, monkeypatch, lot):
+    monkeypatch.setattr(components, "LINKS", lot)
+    # A chain of 40 nodes, a star and a pair; some links occur twice or lead to their own node.
+    links = [(i, i + 1) for i in range(40)] + [(199, i) for i in range(100, 120)] + [(301, 300), (300, 301), (5, 5), (3, 2)]
+    got = components.components(spark.createDataFrame(links, "a long, b long").repartition(3)).collect()
+    assert ordered(got) == ordered([(i, 0) for i in range(41)] + [(i, 100) for i in [*range(100, 120), 199]] + [(300, 300), (301, 300)])
+
+
 def test_lists_of_repeated_rows_stay_apart(spark):
     # Two lists with the same ends and another member between them; every row occurs twice.
     rows = [(1, 1, [10, 20]), (2, 2, [10]), (3, 3, [20]), (9, 9, [10, 20])] * 2
