@@ -202,7 +202,7 @@ def owned_sets(docs: DataFrame, owners: DataFrame, size: int, whole: bool) -> Da
 
     ``data`` is the whole set or its wide sketch. A node that has several documents may come more than once.
     """
-    wanted = id_filter(owners.select("doc_id").dropna())
+    wanted, needed = id_filter(owners.select("doc_id").dropna()), id_filter(owners.select("node"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=STEP_BYTES):
@@ -215,9 +215,9 @@ def owned_sets(docs: DataFrame, owners: DataFrame, size: int, whole: bool) -> Da
                     data = [pack_set(values[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
                 else:
                     data = [row.tobytes() for row in parity(values, starts, WIDE)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes(values, starts)), pa.array(np.diff(starts)), pa.array(data, pa.binary())], names=["node", "n", "data"]
-                )
+                node = nodes(values, starts)
+                sets = pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.diff(starts)), pa.array(data, pa.binary())], names=["node", "n", "data"])
+                yield sets.filter(pa.array(may_pass(needed, node)))
 
     return docs.mapInArrow(measure, "node long, n long, data binary")
 
@@ -305,8 +305,8 @@ def similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, owners: Data
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    some = owned_sets(docs, owners.join(ends, "node", "left_semi"), size, whole=True).select("node", "data")
-    some = checkpointed(paired(some, pairs).dropDuplicates(["node"]))
+    ends = checkpointed(owners.join(ends, "node", "left_semi").select("doc_id", "node"))
+    some = checkpointed(owned_sets(docs, ends, size, whole=True).select("node", "data").dropDuplicates(["node"]))
     x, y = some.toDF("a", "x"), some.toDF("b", "y")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 

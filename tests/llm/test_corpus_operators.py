@@ -7,9 +7,11 @@ import time
 import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,39 @@ def test_repeats_do_not_depend_on_filters_or_on_what_counts_as_common(docs, monk
     assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
 
 
+def test_a_task_needs_one_python_worker_at_a_time(docs, monkeypatch, capsys):
+    plans, checkpointed, threshold = [], common.checkpointed, "spark.sql.autoBroadcastJoinThreshold"
+
+    def noted(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return checkpointed(df)
+
+    for module in (common, jaccard_join, repeats):
+        monkeypatch.setattr(module, "checkpointed", noted)
+    docs.sparkSession.conf.set(threshold, "-1")
+    try:
+        jaccard_join.similar_groups(docs)
+        repeats.without_repeats(docs, 64)
+    finally:
+        docs.sparkSession.conf.unset(threshold)
+    # What lies between shuffles and scans runs in one task.
+    steps = [part.count("MapInArrow") for plan in plans for part in re.split(r"\n.*(?:Exchange|Scan)", plan)]
+    assert max(steps) == 1
+
+
+def test_memory_for_phrases_does_not_grow_with_a_batch():
+    rng, n = np.random.default_rng(8), 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([rng.bytes(1000).hex() for _ in range(n)])], names=["row", "text"])
+    parse = repeats.parsed(SimpleNamespace(mapInArrow=lambda step, schema: step), 400, 256)
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in parse(iter([batch]))) > n
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_places_of_a_common_passage_are_spread_over_tasks(spark):
     rng, n = np.random.default_rng(5), 1500
     passage = rng.bytes(100).hex()
