@@ -333,7 +333,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     links, labels = None, None
     for leaders in (*LEADERS, None):
         found = similar(candidates(lists, details, labels, leaders, percent), sketches, docs, owners, size, percent)
-        links = checkpointed(found if links is None else links.unionByName(found))
+        # Links are small, and each round would add its partitions to those before.
+        links = in_few_tasks(checkpointed(found if links is None else links.unionByName(found)))
         labels = components(links)
     group = F.coalesce("component", "node")
     grouped = index.select("doc_id", "node", "n").join(labels, "node", "left").withColumn("group", F.when(F.col("n") > 0, group))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import re
 import time
 import tracemalloc
@@ -187,6 +188,24 @@ def test_repeats_do_not_depend_on_filters_or_on_what_counts_as_common(docs, monk
     assert ordered(repeats.without_repeats(docs, 64).selectExpr(*columns).collect()) == want
 
 
+def test_repeated_passages_of_over_50_words_are_cut_from_the_corpus(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Words made up for the test.
+    word = ("".join(letters) for letters in np.random.default_rng(4).choice(list("abcdefghij"), (900, 5)))
+    long, short, *others = (" ".join(next(word) for _ in range(n)) for n in (51, 45, 90, 90, 90, 90))
+    assert len(long) < 400
+    rows = [(1, f"{others[0]} {long}. {others[1]}"), (2, f"{others[2]} {long}, {short}"), (3, f"{short}! {others[3]}"), (4, None)]
+    found = dict(corpus_pipeline.unrepeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect())
+    assert found == {1: f"{others[0]}. {others[1]}", 2: f"{others[2]}, {short}", 3: rows[2][1]}
+
+
+def test_a_filter_for_few_ids_is_sent_in_few_bytes(spark):
+    sent = pickle.dumps(common.id_filter(spark.range(1000)), protocol=5)
+    assert len(sent) < 50_000
+    assert common.may_pass(pickle.loads(sent), np.arange(1000)).all()
+    assert common.may_pass(pickle.loads(sent), np.arange(1000, 11_000)).sum() < 100
+
+
 def test_a_task_needs_one_python_worker_at_a_time(docs, monkeypatch, capsys):
     plans, checkpointed, threshold = [], common.checkpointed, "spark.sql.autoBroadcastJoinThreshold"
 
